@@ -6,10 +6,11 @@ pruning) and runs as one Spark plan; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from airshed.operators import clean, forecast, summaries
+from airshed.operators import clean, forecast, profiles, quality, summaries
 from airshed.session import pin_utc
+from airshed.sources.schemas import FEED_TABLES
 from airshed.sources.tables import read_table
 
 
@@ -80,9 +81,98 @@ def rule_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw row count of each of the four feeds."""
-    return summaries.feed_counts({
-        "aqi": _raw(spark, root, "aqi_readings"),
-        "weather": _raw(spark, root, "weather_readings"),
-        "traffic": _raw(spark, root, "traffic_readings"),
-        "uv": _raw(spark, root, "uv_readings"),
-    })
+    return summaries.feed_counts(_feeds(spark, root))
+
+
+def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {feed: _raw(spark, root, table) for feed, table in FEED_TABLES.items()}
+
+
+def station_summary_window(spark: SparkSession, root: str, start=None, end=None,
+                           max_clock_skew_hours: float = 1.0) -> DataFrame:
+    """Station summary over readings with ``start <= timestamp < end`` (UTC).
+
+    A reading cannot land before it was taken, beyond a clock skew between
+    the poller and storage, so rows landed before ``start - skew`` are skipped
+    by a filter on ``landed_at`` that reaches the Parquet scan (row-group
+    statistics, or partition folders for a landed raw table).
+    Without bounds the window covers the whole table.
+    """
+    raw = _raw(spark, root, "aqi_readings")
+    if start is not None:
+        skew = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(max_clock_skew_hours * 60)))
+        raw = raw.where(F.col("landed_at") >= F.lit(start).cast("timestamp") - skew)
+    rows = clean.clean_aqi(raw)
+    if start is not None:
+        rows = rows.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        rows = rows.where(F.col("timestamp") < F.lit(end).cast("timestamp"))
+    return summaries.station_summary(rows)
+
+
+def latest_station_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, its most recent cleaned reading: a true current value."""
+    return profiles.latest_station_reading(clean_aqi_readings(spark, root))
+
+
+def aqi_category_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, readings in each health category and their share."""
+    return profiles.category_distribution(clean_aqi_readings(spark, root))
+
+
+def station_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and UTC hour AQI statistics."""
+    return profiles.station_hourly_series(clean_aqi_readings(spark, root))
+
+
+def daily_station_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and local day: peaks and means shaped like the training history."""
+    rows = clean.clean_aqi(_raw(spark, root, "aqi_readings"), extra_columns=["pm10"])
+    return profiles.daily_station_peaks(rows)
+
+
+def diurnal_aqi_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, mean AQI at each local hour of day."""
+    return profiles.diurnal_profile(clean_aqi_readings(spark, root))
+
+
+def corridor_hourly_congestion(spark: SparkSession, root: str) -> DataFrame:
+    """Per corridor and UTC hour: congestion, speed, count and status."""
+    return profiles.corridor_hourly_congestion(clean_traffic_readings(spark, root))
+
+
+def uv_daily_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per UV point and local day: peak UV with its label and mean ozone."""
+    return profiles.uv_daily_peaks(clean_uv_readings(spark, root))
+
+
+def station_aqi_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate AQI median and 90th percentile per station."""
+    return profiles.station_quantiles(clean_aqi_readings(spark, root))
+
+
+def hourly_aqi_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate AQI median and 95th percentile per UTC hour."""
+    return profiles.hourly_quantiles(clean_aqi_readings(spark, root))
+
+
+def distinct_stations_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate count of reporting stations per UTC day."""
+    return profiles.distinct_stations_per_day(clean_aqi_readings(spark, root))
+
+
+def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, rows failing each cleaning check and rows kept."""
+    feeds = _feeds(spark, root)
+    return quality.raw_quality_report(feeds["aqi"], feeds["weather"], feeds["traffic"],
+                                      feeds["uv"])
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, readings landed more than an hour late and the worst lateness."""
+    return quality.late_arrivals(_feeds(spark, root))
+
+
+def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, repeated records and redeliveries."""
+    return quality.repeated_deliveries(_feeds(spark, root))
