@@ -13,29 +13,29 @@ from airshed.functions.bands import traffic_status
 from airshed.functions.parse import hour_key, parse_iso_utc
 
 
-def station_summary(clean_aqi: DataFrame) -> DataFrame:
+def station_summary(clean_aqi: DataFrame, ordered: bool = True) -> DataFrame:
     """Per station: mean, max and min AQI, mean PM2.5, temperature, humidity; worst first."""
-    return (clean_aqi.groupBy("station")
+    out = (clean_aqi.groupBy("station")
             .agg(F.avg("aqi").alias("avg_aqi"),
                  F.max("aqi").alias("max_aqi"),
                  F.min("aqi").alias("min_aqi"),
                  F.avg("pm25").alias("avg_pm25"),
                  F.avg("temp").alias("avg_temp"),
                  F.avg("humidity").alias("avg_humidity"),
-                 F.count(F.lit(1)).alias("total_records"))
-            .orderBy(F.desc("avg_aqi"), F.asc("station")))
+                 F.count(F.lit(1)).alias("total_records")))
+    return out.orderBy(F.desc("avg_aqi"), F.asc("station")) if ordered else out
 
 
-def traffic_summary(clean_traffic: DataFrame) -> DataFrame:
+def traffic_summary(clean_traffic: DataFrame, ordered: bool = True) -> DataFrame:
     """Per corridor: congestion, speeds, count and status; most congested first."""
-    return (clean_traffic.groupBy("point")
+    out = (clean_traffic.groupBy("point")
             .agg(F.avg("congestion_pct").alias("avg_congestion"),
                  F.max("congestion_pct").alias("max_congestion"),
                  F.avg("current_speed").alias("avg_speed"),
                  F.avg("free_flow_speed").alias("free_flow_speed"),
                  F.count(F.lit(1)).alias("total_records"))
-            .withColumn("traffic_status", traffic_status(F.col("avg_congestion")))
-            .orderBy(F.desc_nulls_last("avg_congestion"), F.asc("point")))
+            .withColumn("traffic_status", traffic_status(F.col("avg_congestion"))))
+    return out.orderBy(F.desc_nulls_last("avg_congestion"), F.asc("point")) if ordered else out
 
 
 def uv_summary(clean_uv: DataFrame) -> DataFrame:
@@ -92,18 +92,18 @@ def city_congestion(clean_traffic: DataFrame) -> DataFrame:
         F.coalesce(F.avg("congestion_pct"), F.lit(0.0)).alias("avg_congestion"))
 
 
-def hourly_timeseries(clean_aqi: DataFrame) -> DataFrame:
+def hourly_timeseries(clean_aqi: DataFrame, ordered: bool = True) -> DataFrame:
     """Per UTC hour, stations pooled: AQI mean, max, min, mean PM2.5, count; oldest first."""
-    hour = F.date_trunc("hour", F.col("timestamp"))
-    return (clean_aqi.groupBy(hour.alias("_hour"))
+    hour = F.window("timestamp", "1 hour").start
+    out = (clean_aqi.groupBy(hour.alias("_hour"))
             .agg(F.avg("aqi").alias("avg_aqi"),
                  F.max("aqi").alias("max_aqi"),
                  F.min("aqi").alias("min_aqi"),
                  F.avg("pm25").alias("avg_pm25"),
                  F.count(F.lit(1)).alias("total_records"))
             .select(hour_key(F.col("_hour")).alias("hour_bucket"), "avg_aqi", "max_aqi",
-                    "min_aqi", "avg_pm25", "total_records")
-            .orderBy("hour_bucket"))
+                    "min_aqi", "avg_pm25", "total_records"))
+    return out.orderBy("hour_bucket") if ordered else out
 
 
 def feed_counts(feeds: dict[str, DataFrame]) -> DataFrame:

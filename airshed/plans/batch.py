@@ -89,17 +89,18 @@ def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def station_summary_window(spark: SparkSession, root: str, start=None, end=None,
-                           max_clock_skew_hours: float = 1.0) -> DataFrame:
+                           max_clock_skew_hours: float | None = 1.0) -> DataFrame:
     """Station summary over readings with ``start <= timestamp < end`` (UTC).
 
     A reading cannot land before it was taken, beyond a clock skew between
     the poller and storage, so rows landed before ``start - skew`` are skipped
     by a filter on ``landed_at`` that reaches the Parquet scan (row-group
     statistics, or partition folders for a landed raw table).
-    Without bounds the window covers the whole table.
+    Without bounds the window covers the whole table; with
+    ``max_clock_skew_hours=None`` no landing-time bound is assumed.
     """
     raw = _raw(spark, root, "aqi_readings")
-    if start is not None:
+    if start is not None and max_clock_skew_hours is not None:
         skew = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(max_clock_skew_hours * 60)))
         raw = raw.where(F.col("landed_at") >= F.lit(start).cast("timestamp") - skew)
     rows = clean.clean_aqi(raw)
