@@ -107,6 +107,9 @@ def train_aqi_forest(spark: SparkSession, root: str, model_dir: str | None = Non
     """Fit the forest with a fixed seed, save it and return its test-set predictions."""
     folder = work_dir(spark, "models") if model_dir is None else model_dir
     model = fit_and_save(spark, root, folder, params)
+    if model_dir is None:
+        with _lock:
+            _trained[(root, params)] = folder
     _, test_rows = _split(spark, root)
     return forest.predict(model, test_rows).select("day", "station_name", "label", "prediction")
 
