@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,9 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     directory).  Only a local-mode session without one gets a fresh folder
     under the system temp directory, since there every task sees the same disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -59,7 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a shared folder before running streaming or model jobs")
         root = tempfile.mkdtemp(prefix="airshed-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -69,11 +68,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/airshed/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can test a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists on its file system (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm
@@ -81,6 +75,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))

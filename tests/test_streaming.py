@@ -15,6 +15,7 @@ from tests.helpers import same_rows
 
 
 def _aqi_rows():
+    """Made-up AQI readings for the test, with a late row, a repeat and junk values."""
     t = dt.datetime(2026, 3, 1, 10, 0)
     rows = []
     for i in range(40):
@@ -118,6 +119,7 @@ def test_rule_forecast_stream_uses_all_traffic(spark, scratch_dir):
 def test_ingest_lands_each_message_once_across_restarts(spark, scratch_dir):
     t = dt.datetime(2026, 3, 1, 7, 59, 59)
     rows = []
+    # Made-up messages for the test; some values are deliberately not JSON objects.
     values = [b'{"station": "meridia-north", "aqi": 50}', b'{"temp": 1}', b"not json",
               b"[1, 2]", b"\xff\xfe", b'{"uv": 0}', b'{"point": "harbor-ring"}']
     topics = ["env-aqi-raw", "env-weather-raw", "env-aqi-raw", "env-aqi-raw", "env-traffic-raw",
