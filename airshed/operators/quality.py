@@ -58,17 +58,20 @@ def repeated_deliveries(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed: rows, distinct records (all columns but landed_at), repeats, redeliveries.
 
     Records are grouped on every column, nulls equal; a record is redelivered
-    when it landed at more than one distinct time.
+    when it landed at more than one distinct time, that is when its earliest
+    and latest landing differ.  That keeps it to one hash aggregation (one
+    shuffle, combined map-side) instead of a two-level distinct count.
     """
     parts = []
     for feed, df in feeds.items():
         record_cols = [c for c in df.columns if c != "landed_at"]
         per_record = df.groupBy(*record_cols).agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct("landed_at").alias("landings"))
+            F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first_landed"),
+            F.max("landed_at").alias("last_landed"))
         parts.append(per_record.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("records"),
-            F.count_if(F.col("landings") > 1).alias("redelivered"),
+            F.count_if(F.col("first_landed") < F.col("last_landed")).alias("redelivered"),
         ).select(F.lit(feed).alias("feed"), "rows", "records",
                  (F.col("rows") - F.col("records")).alias("repeated"), "redelivered"))
     return _union(parts)
