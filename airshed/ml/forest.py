@@ -30,6 +30,8 @@ class ForestParams:
     subsampling_rate: float = 1.0
     feature_subset: str = "onethird"
     seed: int = 42
+    # Memory for split statistics per pass: more nodes per pass, fewer passes over the data.
+    max_memory_mb: int = 1024
 
 
 def is_test_row(day: Column) -> Column:
@@ -49,7 +51,8 @@ def build_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
         numTrees=params.num_trees, maxDepth=params.max_depth, maxBins=params.max_bins,
         minInstancesPerNode=params.min_instances_per_node,
         subsamplingRate=params.subsampling_rate,
-        featureSubsetStrategy=params.feature_subset, seed=params.seed)
+        featureSubsetStrategy=params.feature_subset, seed=params.seed,
+        maxMemoryInMB=params.max_memory_mb)
     return Pipeline(stages=[assembler, forest])
 
 
