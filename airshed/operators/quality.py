@@ -75,3 +75,32 @@ def repeated_deliveries(feeds: dict[str, DataFrame]) -> DataFrame:
         ).select(F.lit(feed).alias("feed"), "rows", "records",
                  (F.col("rows") - F.col("records")).alias("repeated"), "redelivered"))
     return _union(parts)
+
+
+def feed_freshness(feeds: dict[str, DataFrame], as_of) -> DataFrame:
+    """Per feed and site: readings, newest valid event time, newest landing, and hours of
+    silence before ``as_of`` (from the newest event), to flag stalled sensors.
+
+    The site is the station or corridor; UV readings have no site key, so their
+    site is the measuring point's coordinates as ``lat,lon`` text.  Rows
+    without a site are left out; rows whose time does not parse still count
+    as readings and landings.
+    """
+    site_of = {"aqi": F.col("station"), "weather": F.col("station"), "traffic": F.col("point"),
+               "uv": F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string"))}
+    as_of_ts = F.lit(as_of).cast("timestamp")
+    parts = []
+    for feed, df in feeds.items():
+        site = site_of[feed]
+        if feed == "uv":
+            site = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), site)
+        rows = df.select(site.alias("site"), parse_iso_utc(F.col("timestamp")).alias("ts"),
+                         "landed_at").where(F.col("site").isNotNull())
+        parts.append(rows.groupBy("site").agg(
+            F.count(F.lit(1)).alias("readings"), F.max("ts").alias("latest_event"),
+            F.max("landed_at").alias("latest_landing"))
+            .select(F.lit(feed).alias("feed"), "site", "readings", "latest_event",
+                    "latest_landing",
+                    ((F.unix_micros(as_of_ts) - F.unix_micros(F.col("latest_event"))) / 3600e6)
+                    .alias("silent_hours")))
+    return _union(parts)

@@ -177,3 +177,12 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Per feed, repeated records and redeliveries."""
     return quality.repeated_deliveries(_feeds(spark, root))
+
+
+# Report time of the registered freshness job: just after the readings period.
+FRESHNESS_AS_OF = "2026-06-01 00:00:00"
+
+
+def feed_freshness(spark: SparkSession, root: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
+    """Per feed and site, the newest reading and how long the site has been silent."""
+    return quality.feed_freshness(_feeds(spark, root), as_of)
