@@ -6,7 +6,7 @@ weekday (Monday 0), year, a dry-season flag and a station code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 FEATURES = ["pm10", "so2", "co", "o3", "no2", "month", "dayofweek", "year", "is_dry_season",
             "stasiun_enc"]
@@ -35,13 +35,15 @@ def calendar_features(history: DataFrame) -> DataFrame:
 def station_codes(history: DataFrame) -> DataFrame:
     """Zero-based codes of distinct history station names in code-point order.
 
-    The distinct-name table is as small as the station network, so the
-    ordering window over it is cheap; the history itself is only scanned
-    and de-duplicated in parallel.
+    The distinct names are range-partitioned and sorted, then numbered with
+    ``zipWithIndex``, which counts each partition and offsets the next: the
+    numbering stays distributed however many names there are.
     """
-    names = history.select("station_name").distinct()
-    order = Window.orderBy(F.col("station_name"))
-    return names.select("station_name", (F.row_number().over(order) - 1).cast("int").alias("code"))
+    names = history.select("station_name").distinct().orderBy("station_name")
+    numbered = names.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
+    spark = history.sparkSession
+    return spark.createDataFrame(numbered, "station_name string, code long").select(
+        "station_name", F.col("code").cast("int").alias("code"))
 
 
 def history_features(history: DataFrame, codes: DataFrame) -> DataFrame:
