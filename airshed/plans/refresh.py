@@ -75,7 +75,7 @@ def refresh(spark: SparkSession, root: str, out_root: str, layout: str = "tables
             df = computed[name]
             if name in ("station_summary", "traffic_summary", "timeseries"):
                 df = df.orderBy(*_order(name))
-            sinks.write_table(df.coalesce(1), f"{out_root.rstrip('/')}/{name}", fmt)
+            sinks.write_table(df, f"{out_root.rstrip('/')}/{name}", fmt)
             counts[name] = computed[name].count()
     return counts
 

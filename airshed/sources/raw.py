@@ -36,12 +36,20 @@ def land_raw(df: DataFrame, path: str, time_col: str = "timestamp", fmt: str = "
 
     ``granularity="day"`` stops at the day folder, for feeds too small to fill
     hourly files.  Rows whose time does not parse land under the
-    ``__HIVE_DEFAULT_PARTITION__`` folders, so nothing is lost.  Records are
-    clustered by folder before the write so each folder gets one file per write.
+    ``__HIVE_DEFAULT_PARTITION__`` folders, so nothing is lost.
+
+    Records are range-partitioned on the time itself, with a hash of the
+    whole record as a tie-break: each task writes a contiguous stretch of
+    time, so a quiet hour gets one file, while an hour holding a large
+    share of the records (a backfill, a hot sensor) is split across tasks
+    instead of landing in one.  The hash keeps the split deterministic, so
+    a retried task writes the same records.
     """
     columns = PARTITION_COLUMNS if granularity == "hour" else PARTITION_COLUMNS[:3]
-    parts = time_partitions(partition_time(time_col, df))
-    out = df.withColumns({c: parts[c] for c in columns}).repartition(*columns)
+    ts = partition_time(time_col, df)
+    parts = time_partitions(ts)
+    record_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    out = df.withColumns({c: parts[c] for c in columns}).repartitionByRange(ts, record_hash)
     (out.write.mode(mode).format(fmt).option("ignoreNullFields", "false")
      .partitionBy(*columns).save(path))
 

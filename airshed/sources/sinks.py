@@ -9,7 +9,7 @@ ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
-    """Overwrite one table.  Small summaries are written as one file."""
+    """Overwrite one table.  Adaptive execution sizes the write to the data."""
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

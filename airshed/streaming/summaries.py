@@ -109,6 +109,7 @@ def stream_rule_forecast(aqi_stream: DataFrame, traffic_stream: DataFrame, table
             F.col("_latest.lat").alias("lat"), F.col("_latest.lon").alias("lon"))
         city = batch.where(F.col("feed") == "traffic").agg(
             F.coalesce(F.max("avg_congestion"), F.lit(0.0)).alias("avg_congestion"))
+        # One row per station: a single file per rewrite.
         forecast.rule_forecast(inputs, city).coalesce(1).write.mode("overwrite").parquet(
             table_path)
 
