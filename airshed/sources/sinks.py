@@ -4,7 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
 RUN_ID_FORMAT = "yyyyMMdd_HHmmss"
+
+# Columns of the six processed tables, as the refresh writes them.
+PROCESSED_SCHEMAS = {
+    "station_summary": "station string, avg_aqi double, max_aqi int, min_aqi int, "
+                       "avg_pm25 double, avg_temp double, avg_humidity double, "
+                       "total_records bigint",
+    "traffic_summary": "point string, avg_congestion double, max_congestion float, "
+                       "avg_speed double, free_flow_speed double, total_records bigint, "
+                       "traffic_status string",
+    "uv_summary": "avg_uv double, max_uv float, avg_ozone double, total_records bigint",
+    "weather_summary": "station string, avg_temp double, avg_feels_like double, "
+                       "avg_humidity double, avg_wind_speed double, avg_clouds double, "
+                       "avg_rain double, weather_desc string, total_records bigint",
+    "predictions": "station string, current_avg_aqi double, avg_humidity double, "
+                   "avg_wind double, lat double, lon double, predicted_aqi_next_hour int, "
+                   "prediction_category string",
+    "timeseries": "hour_bucket string, avg_aqi double, max_aqi int, min_aqi int, "
+                  "avg_pm25 double, total_records bigint",
+}
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -65,3 +87,16 @@ def write_metadata(metrics: DataFrame, importances: DataFrame, history: DataFram
     """Overwrite the single metadata record."""
     metadata_frame(metrics, importances, history, run_ts).coalesce(1).write.mode(
         "overwrite").parquet(path)
+
+
+def read_processed(spark: SparkSession, root: str, name: str, fmt: str = "parquet"):
+    """Read one processed table with its declared columns; empty when it was never written."""
+    schema = PROCESSED_SCHEMAS[name]
+    try:
+        df = spark.read.schema(schema).format(fmt).load(f"{root.rstrip('/')}/{name}")
+        df.schema
+        return df
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in (err.getCondition() or ""):
+            return spark.createDataFrame([], schema)
+        raise

@@ -62,14 +62,20 @@ def stream_uv_summary(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def stream_hourly(stream: DataFrame, series_path: str, checkpoint: str,
-                  trigger: str = "available_now"):
+                  trigger: str = "available_now", watermark: str | None = None):
     """Hourly AQI series as one-hour event-time windows, merged hour by hour.
 
     Update mode emits only the hours a batch changed; each is merged into the
     stored series (partitioned by day), so a late reading rewrites its hour
-    and the other hours stay as they are.
+    and the other hours stay as they are.  Without a watermark the state
+    keeps one row per hour forever; with one (such as ``"3 days"``) hours
+    older than the watermark are dropped from state, and readings later than
+    that are ignored.
     """
-    agg = summaries.hourly_timeseries(clean.clean_aqi(stream), ordered=False)
+    rows = clean.clean_aqi(stream)
+    if watermark:
+        rows = rows.withWatermark("timestamp", watermark)
+    agg = summaries.hourly_timeseries(rows, ordered=False)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_hours(batch, series_path)

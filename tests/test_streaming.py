@@ -171,3 +171,25 @@ def test_merge_replaces_only_touched_hours(spark, scratch_dir):
     got = {r.hour_bucket: r.total_records for r in read_series(spark, path).collect()}
     assert got == {"2026-03-01 10:00": 1, "2026-03-01 11:00": 9, "2026-03-01 12:00": 5,
                    "2026-03-02 00:00": 3}
+
+
+def test_route_feeds_splits_by_topic(spark):
+    # Made-up messages for the test; one value is deliberately not JSON.
+    rows = [("env-aqi-raw", b'{"station": "meridia-north", "aqi": 57, "pm25": 10.5}'),
+            ("env-uv-raw", b'{"uv": 3.5, "uv_time": "2026-03-01T05:00:00Z"}'),
+            ("env-aqi-raw", b"oops")]
+    df = spark.createDataFrame(rows, "topic string, value binary")
+    routed = normalize.route_feeds(df, {"aqi": "env-aqi-raw", "uv": "env-uv-raw"})
+    aqi = routed["aqi"].collect()
+    assert len(aqi) == 1 and aqi[0].station == "meridia-north" and aqi[0].aqi == "57"
+    assert routed["uv"].first().uv == 3.5
+
+
+def test_processed_tables_read_back(spark, sf0001, scratch_dir):
+    from airshed.plans import refresh
+    from airshed.sources.sinks import read_processed
+    out = f"{scratch_dir}/processed"
+    refresh.refresh(spark, sf0001, out)
+    for name in refresh.TABLE_ORDER:
+        assert read_processed(spark, out, name).count() >= 1
+    assert read_processed(spark, f"{scratch_dir}/none", "timeseries").count() == 0
