@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
 def start(writer, checkpoint: str, trigger: str = "available_now", wait: bool = True,
-          name: str | None = None) -> StreamingQuery:
+          name: str | None = None, state_partitions: int | None = None,
+          spark: SparkSession | None = None) -> StreamingQuery:
     """Start ``writer`` (a DataStreamWriter) with its checkpoint.
 
     ``trigger`` is ``"available_now"`` (drain what is there in as many batches
     as the source limits allow, then stop) or an interval such as ``"1 minute"``.
+    ``state_partitions`` sets how many partitions hold the aggregation state
+    when the query first starts (later restarts keep the checkpoint's
+    number); keyed by station, corridor or hour, the state is small, and a
+    stream's micro-batches get no adaptive coalescing.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -20,7 +25,15 @@ def start(writer, checkpoint: str, trigger: str = "available_now", wait: bool =
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    query = writer.start()
+    if state_partitions and spark is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+    else:
+        query = writer.start()
     if wait and trigger == "available_now":
         query.awaitTermination()
         if query.exception() is not None:

@@ -26,43 +26,45 @@ def readings_stream(spark: SparkSession, landed_path: str, feed: str, fmt: str =
 
 
 def keep_summary_current(aggregated: DataFrame, table_path: str, checkpoint: str,
-                         trigger: str = "available_now"):
+                         trigger: str = "available_now", state_partitions: int | None = None):
     """Rewrite ``table_path`` with the full aggregate after every batch."""
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(
         overwrite_each_batch(table_path))
-    return start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger, state_partitions=state_partitions,
+                 spark=aggregated.sparkSession)
 
 
 def stream_station_summary(stream: DataFrame, table_path: str, checkpoint: str,
-                           trigger: str = "available_now"):
+                           trigger: str = "available_now", state_partitions: int | None = None):
     """Per-station AQI summary over an AQI readings stream."""
     agg = summaries.station_summary(clean.clean_aqi(stream), ordered=False)
-    return keep_summary_current(agg, table_path, checkpoint, trigger)
+    return keep_summary_current(agg, table_path, checkpoint, trigger, state_partitions)
 
 
 def stream_traffic_summary(stream: DataFrame, table_path: str, checkpoint: str,
-                           trigger: str = "available_now"):
+                           trigger: str = "available_now", state_partitions: int | None = None):
     """Per-corridor traffic summary over a traffic readings stream."""
     agg = summaries.traffic_summary(clean.clean_traffic(stream), ordered=False)
-    return keep_summary_current(agg, table_path, checkpoint, trigger)
+    return keep_summary_current(agg, table_path, checkpoint, trigger, state_partitions)
 
 
 def stream_weather_summary(stream: DataFrame, table_path: str, checkpoint: str,
-                           trigger: str = "available_now"):
+                           trigger: str = "available_now", state_partitions: int | None = None):
     """Per-station weather summary; the description is the latest by event time."""
     agg = summaries.weather_summary(clean.clean_weather(stream))
-    return keep_summary_current(agg, table_path, checkpoint, trigger)
+    return keep_summary_current(agg, table_path, checkpoint, trigger, state_partitions)
 
 
 def stream_uv_summary(stream: DataFrame, table_path: str, checkpoint: str,
-                      trigger: str = "available_now"):
+                      trigger: str = "available_now", state_partitions: int | None = None):
     """One-row UV summary over a UV readings stream."""
     agg = summaries.uv_summary(clean.clean_uv(stream))
-    return keep_summary_current(agg, table_path, checkpoint, trigger)
+    return keep_summary_current(agg, table_path, checkpoint, trigger, state_partitions)
 
 
 def stream_hourly(stream: DataFrame, series_path: str, checkpoint: str,
-                  trigger: str = "available_now", watermark: str | None = None):
+                  trigger: str = "available_now", watermark: str | None = None,
+                  state_partitions: int | None = None):
     """Hourly AQI series as one-hour event-time windows, merged hour by hour.
 
     Update mode emits only the hours a batch changed; each is merged into the
@@ -81,11 +83,13 @@ def stream_hourly(stream: DataFrame, series_path: str, checkpoint: str,
         merge_hours(batch, series_path)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(merge)
-    return start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger, state_partitions=state_partitions,
+                 spark=stream.sparkSession)
 
 
 def stream_rule_forecast(aqi_stream: DataFrame, traffic_stream: DataFrame, table_path: str,
-                         checkpoint: str, trigger: str = "available_now"):
+                         checkpoint: str, trigger: str = "available_now",
+                         state_partitions: int | None = None):
     """Rule forecast kept current over the AQI and traffic streams together.
 
     Both streams are unioned into one aggregation keyed by (feed, station):
@@ -120,4 +124,5 @@ def stream_rule_forecast(aqi_stream: DataFrame, traffic_stream: DataFrame, table
             table_path)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(write)
-    return start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger, state_partitions=state_partitions,
+                 spark=aqi_stream.sparkSession)
