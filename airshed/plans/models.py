@@ -134,20 +134,21 @@ def baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     return baseline.baseline_metrics(train_rows, test_rows)
 
 
-def _site_coords(spark: SparkSession, root: str) -> DataFrame:
-    return station_lookup(spark, root).select("station", "lat", "lon")
-
-
 def score_summary(spark: SparkSession, root: str, summary: DataFrame, run_ts,
                   model: PipelineModel) -> DataFrame:
-    """Score stations of a summary: current AQI, forest prediction, category, coordinates."""
-    inputs = features.scoring_features(features.proxy_inputs(summary),
-                                       station_lookup(spark, root), run_ts)
+    """Score stations of a summary: current AQI, forest prediction, category, coordinates.
+
+    The summary's own stations are looked up in ``root``'s sites and history
+    names, so scoring needs no raw readings.
+    """
+    lookup = features.station_lookup(summary.select("station"), read_table(spark, root, "sites"),
+                                     features.station_codes(_history(spark, root)))
+    inputs = features.scoring_features(features.proxy_inputs(summary), lookup, run_ts)
     scored = forest.score(model, inputs)
     current = summary.select("station", F.bround("avg_aqi", 2).alias("current_aqi"))
     return (scored.select("station", "ml_predicted_aqi", "ml_category")
             .join(current, "station")
-            .join(_site_coords(spark, root), "station", "left")
+            .join(lookup.select("station", "lat", "lon"), "station", "left")
             .select("station", "current_aqi", "ml_predicted_aqi", "ml_category", "lat", "lon",
                     F.lit(run_ts).cast("timestamp").alias("timestamp")))
 

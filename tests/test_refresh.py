@@ -93,3 +93,51 @@ def test_upsert_equals_full_series(spark, sf001, scratch_dir):
     assert ok, msg
     exact = incremental.touched_hours_series(raw_aqi, cutoff, max_clock_skew_hours=None)
     assert same_rows([tuple(r) for r in exact.collect()], [tuple(r) for r in updates.collect()])[0]
+
+
+def test_scheduled_refresh_scores_the_fresh_summary(spark, sf0001, scratch_dir):
+    from airshed.functions.bands import aqi_category
+    out = refresh.scheduled_refresh(spark, sf0001, "2026-06-01 00:00:00", f"{scratch_dir}/p",
+                                    history_path=f"{scratch_dir}/h", metadata_path=f"{scratch_dir}/m")
+    rows = out.collect()
+    rule = {r.station: r for r in batch.rule_forecast(spark, sf0001).collect()}
+    assert sorted(r.station for r in rows) == sorted(rule)
+    for r in rows:
+        assert r.predicted_aqi_next_hour == rule[r.station].predicted_aqi_next_hour
+        assert r.prediction_category == rule[r.station].prediction_category
+    mismatched = out.where(F.col("ml_category") != aqi_category(F.col("ml_predicted_aqi")))
+    assert mismatched.count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/h").count() == len(rows)
+
+
+def test_failed_refresh_scores_nothing(spark, sf0001, scratch_dir):
+    partial = f"{scratch_dir}/feeds"
+    _copy_feeds(sf0001, partial, ["traffic_readings", "uv_readings", "weather_readings",
+                                  "sites", "aqi_history"])
+    with pytest.raises(Exception):
+        refresh.scheduled_refresh(spark, partial, "2026-06-01 00:00:00", f"{scratch_dir}/p",
+                                  history_path=f"{scratch_dir}/h",
+                                  metadata_path=f"{scratch_dir}/m")
+    assert not os.path.exists(f"{scratch_dir}/h") and not os.path.exists(f"{scratch_dir}/m")
+
+
+def test_refresh_runs_when_data_arrives(spark, sf0001, scratch_dir):
+    from airshed.streaming.refresh import refresh_on_arrival
+    landed, out = f"{scratch_dir}/landed", f"{scratch_dir}/processed"
+    aqi = read_table(spark, sf0001, "aqi_readings")
+    first = aqi.where(F.col("landed_at") < F.lit("2026-04-15").cast("timestamp"))
+    raw.land_raw(first, f"{landed}/aqi", granularity="day")
+    kwargs = dict(trigger="available_now", history_path=f"{scratch_dir}/h",
+                  metadata_path=f"{scratch_dir}/m", history_root=sf0001)
+    refresh_on_arrival(spark, landed, out, f"{scratch_dir}/ck", **kwargs)
+    n_first = spark.read.parquet(f"{out}/station_summary").agg(F.sum("total_records")).first()[0]
+    assert n_first == clean.clean_aqi(first).count()
+    raw.land_raw(aqi.where(F.col("landed_at") >= F.lit("2026-04-15").cast("timestamp")),
+                 f"{landed}/aqi", granularity="day")
+    import time
+    time.sleep(1)  # a new run id needs a new second
+    refresh_on_arrival(spark, landed, out, f"{scratch_dir}/ck", **kwargs)
+    total = spark.read.parquet(f"{out}/station_summary").agg(F.sum("total_records")).first()[0]
+    assert total == batch.clean_aqi_readings(spark, sf0001).count()
+    runs = spark.read.parquet(f"{scratch_dir}/h").select("run_id").distinct().count()
+    assert runs == 2
