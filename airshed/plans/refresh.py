@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from airshed.operators import clean, forecast, summaries
+from airshed.operators import clean, forecast, rollups, summaries
 from airshed.plans import models
 from airshed.session import checkpoint_root, pin_utc, work_dir
 from airshed.sources import raw, sinks
@@ -38,18 +38,25 @@ def read_feeds(spark: SparkSession, root: str, layout: str = "tables"):
     return feeds, present
 
 
-def processed_tables(feeds: dict[str, DataFrame], present: dict[str, bool]) -> dict[str, DataFrame]:
-    """The processed tables the feeds support (a missing optional feed adds none)."""
-    aqi = clean.clean_aqi(feeds["aqi"])
-    traffic = clean.clean_traffic(feeds["traffic"])
+def processed_tables(feeds: dict[str, DataFrame], present: dict[str, bool],
+                     materialize=lambda df: df) -> dict[str, DataFrame]:
+    """The processed tables the feeds support (a missing optional feed adds none).
+
+    The AQI and traffic feeds are each scanned once into a small rollup
+    (per station and hour, per corridor); ``materialize`` (for example a
+    reliable checkpoint) is applied to the rollups before the tables are
+    derived from them.
+    """
+    aqi = materialize(rollups.station_hour_rollup(clean.clean_aqi(feeds["aqi"])))
+    traffic = materialize(rollups.corridor_rollup(clean.clean_traffic(feeds["traffic"])))
     tables = {
-        "station_summary": summaries.station_summary(aqi),
-        "predictions": forecast.rule_forecast(summaries.forecast_inputs(aqi),
-                                              summaries.city_congestion(traffic)),
-        "timeseries": summaries.hourly_timeseries(aqi),
+        "station_summary": rollups.station_summary_from(aqi),
+        "predictions": forecast.rule_forecast(rollups.forecast_inputs_from(aqi),
+                                              rollups.city_congestion_from(traffic)),
+        "timeseries": rollups.hourly_timeseries_from(aqi),
     }
     if present["traffic"]:
-        tables["traffic_summary"] = summaries.traffic_summary(traffic)
+        tables["traffic_summary"] = rollups.traffic_summary_from(traffic)
     if present["uv"]:
         tables["uv_summary"] = summaries.uv_summary(clean.clean_uv(feeds["uv"]))
     if present["weather"]:
@@ -67,8 +74,12 @@ def refresh(spark: SparkSession, root: str, out_root: str, layout: str = "tables
     """
     checkpoint_root(spark)
     feeds, present = read_feeds(spark, root, layout)
+
+    def materialize(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True)
+
     computed = {name: df.checkpoint(eager=True)
-                for name, df in processed_tables(feeds, present).items()}
+                for name, df in processed_tables(feeds, present, materialize).items()}
     counts = {}
     for name in TABLE_ORDER:
         if name in computed:

@@ -20,7 +20,9 @@ def _copy_feeds(src, dst, feeds):
         shutil.copy(os.path.join(src, f"{table}.parquet"), os.path.join(dst, f"{table}.parquet"))
 
 
-def test_refresh_writes_six_tables(spark, sf0001, scratch_dir):
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_refresh_writes_six_tables(spark, request, folder, scratch_dir):
+    sf0001 = request.getfixturevalue(folder)
     out = f"{scratch_dir}/processed"
     counts = {r.table_name: r.rows for r in
               refresh.refresh_processed_tables(spark, sf0001, out).collect()}
@@ -30,6 +32,12 @@ def test_refresh_writes_six_tables(spark, sf0001, scratch_dir):
     assert same_rows([tuple(r) for r in summary.collect()], want)[0]
     assert [r.station for r in summary.collect()] == [w[0] for w in want]
     assert counts["timeseries"] == batch.hourly_timeseries(spark, sf0001).count()
+    for table, direct in [("predictions", batch.rule_forecast), ("timeseries", batch.hourly_timeseries),
+                          ("traffic_summary", batch.traffic_summary),
+                          ("weather_summary", batch.weather_summary), ("uv_summary", batch.uv_summary)]:
+        got = [tuple(r) for r in spark.read.parquet(f"{out}/{table}").collect()]
+        ok, msg = same_rows(got, [tuple(r) for r in direct(spark, sf0001).collect()])
+        assert ok, f"{table}: {msg}"
 
 
 def test_missing_optional_feed_keeps_old_table(spark, sf0001, scratch_dir):
