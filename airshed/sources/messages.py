@@ -10,7 +10,6 @@ file stream source can replay.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
 
 from airshed.sources import schemas
 
@@ -19,16 +18,15 @@ TOPICS = {"aqi": "env-aqi-raw", "weather": "env-weather-raw", "traffic": "env-tr
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+def json_of(record: Column) -> Column:
+    """A struct as JSON text with every field, nulls written as JSON null and
+    timestamps as zone-less ISO text in the session time zone (UTC)."""
+    return F.to_json(record, {"ignoreNullFields": "false", "timestampFormat": ISO_UTC})
+
+
 def json_value(records: DataFrame) -> Column:
-    """A record as JSON text with every field, nulls written as JSON null and
-    timestamps as zone-less ISO text in UTC."""
-    fields = []
-    for field in records.schema.fields:
-        col = F.col(field.name)
-        if isinstance(field.dataType, T.TimestampType):
-            col = F.date_format(col, ISO_UTC)
-        fields.append(col.alias(field.name))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    """A whole record (every column of ``records``) as message JSON text."""
+    return json_of(F.struct(*[F.col(c) for c in records.columns]))
 
 
 def encode(records: DataFrame, topic: str) -> DataFrame:
