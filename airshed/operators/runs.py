@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from airshed.functions.parse import parse_iso_utc
 
 LOG_COLUMNS = ["run_id", "station", "current_aqi", "ml_predicted_aqi", "ml_category", "lat", "lon",
                "timestamp"]
