@@ -113,3 +113,16 @@ def distinct_stations_per_day(clean_aqi: DataFrame, rsd: float = 0.01) -> DataFr
     return (clean_aqi.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.approx_count_distinct("station", rsd).alias("stations"),
                  F.count(F.lit(1)).alias("readings")))
+
+
+def station_coverage_by_day(clean_aqi: DataFrame) -> DataFrame:
+    """Per station and UTC day: readings, hours with at least one reading, and the
+    share of the day's 24 hours covered, to find reporting gaps.
+
+    Two hash aggregations: per (station, hour), then per (station, day).
+    """
+    hourly = clean_aqi.groupBy("station", F.date_trunc("hour", "timestamp").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return (hourly.groupBy("station", F.to_date("_hour").alias("day"))
+            .agg(F.sum("_n").alias("readings"), F.count(F.lit(1)).alias("hours_reporting"))
+            .withColumn("coverage", F.col("hours_reporting") / F.lit(24.0)))

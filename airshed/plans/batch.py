@@ -147,6 +147,11 @@ def uv_daily_peaks(spark: SparkSession, root: str) -> DataFrame:
     return profiles.uv_daily_peaks(clean_uv_readings(spark, root))
 
 
+def station_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and UTC day, how many hours reported readings."""
+    return profiles.station_coverage_by_day(clean_aqi_readings(spark, root))
+
+
 def station_aqi_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate AQI median and 90th percentile per station."""
     return profiles.station_quantiles(clean_aqi_readings(spark, root))
