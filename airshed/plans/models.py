@@ -58,10 +58,16 @@ def proxy_model_inputs(spark: SparkSession, root: str) -> DataFrame:
     return features.proxy_inputs(batch.station_summary(spark, root))
 
 
+def _lookup_for(spark: SparkSession, root: str, stations: DataFrame) -> DataFrame:
+    """Alias lookup for the stations of an input table (no second scan of the readings)."""
+    return features.station_lookup(stations.select("station"), read_table(spark, root, "sites"),
+                                   features.station_codes(_history(spark, root)))
+
+
 def scoring_features(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Per station, the ten ordered model features for one scoring time."""
-    return features.scoring_features(proxy_model_inputs(spark, root),
-                                     station_lookup(spark, root), run_ts)
+    inputs = proxy_model_inputs(spark, root)
+    return features.scoring_features(inputs, _lookup_for(spark, root, inputs), run_ts)
 
 
 def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -141,8 +147,7 @@ def score_summary(spark: SparkSession, root: str, summary: DataFrame, run_ts,
     The summary's own stations are looked up in ``root``'s sites and history
     names, so scoring needs no raw readings.
     """
-    lookup = features.station_lookup(summary.select("station"), read_table(spark, root, "sites"),
-                                     features.station_codes(_history(spark, root)))
+    lookup = _lookup_for(spark, root, summary)
     inputs = features.scoring_features(features.proxy_inputs(summary), lookup, run_ts)
     scored = forest.score(model, inputs)
     current = summary.select("station", F.bround("avg_aqi", 2).alias("current_aqi"))
@@ -184,7 +189,7 @@ def score_live_pollutants(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
     folder = model_folder(spark, root, model_dir)
     rows = clean.clean_aqi(read_table(spark, root, "aqi_readings"),
                            extra_columns=["pm10", "so2", "co", "o3", "no2"])
-    inputs = features.scoring_features(features.live_pollutant_inputs(rows),
-                                       station_lookup(spark, root), run_ts)
+    means = features.live_pollutant_inputs(rows)
+    inputs = features.scoring_features(means, _lookup_for(spark, root, means), run_ts)
     scored = forest.score(load_model(folder), inputs)
     return scored.select("station", *features.POLLUTANTS, "ml_predicted_aqi", "ml_category")
