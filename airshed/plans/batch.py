@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airshed.operators import clean, forecast, profiles, quality, summaries
 from airshed.session import pin_utc
+from airshed.sources import raw
 from airshed.sources.schemas import FEED_TABLES
 from airshed.sources.tables import read_table
 
@@ -89,21 +90,29 @@ def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def station_summary_window(spark: SparkSession, root: str, start=None, end=None,
-                           max_clock_skew_hours: float | None = 1.0) -> DataFrame:
+                           max_clock_skew_hours: float | None = 1.0,
+                           layout: str = "tables") -> DataFrame:
     """Station summary over readings with ``start <= timestamp < end`` (UTC).
 
-    A reading cannot land before it was taken, beyond a clock skew between
-    the poller and storage, so rows landed before ``start - skew`` are skipped
-    by a filter on ``landed_at`` that reaches the Parquet scan (row-group
-    statistics, or partition folders for a landed raw table).
-    Without bounds the window covers the whole table; with
-    ``max_clock_skew_hours=None`` no landing-time bound is assumed.
+    ``layout="landed"`` reads a landed AQI folder partitioned by event time
+    (``<root>/aqi/year=/month=/day=/hour=``) and lists only the hour folders
+    the window can touch.  For the flat table, a reading cannot land before
+    it was taken, beyond a clock skew between the poller and storage, so rows
+    landed before ``start - skew`` are skipped by a filter on ``landed_at``
+    that reaches the Parquet scan's row-group statistics; with
+    ``max_clock_skew_hours=None`` no such bound is assumed.  Without bounds
+    the window covers the whole history.
     """
-    raw = _raw(spark, root, "aqi_readings")
-    if start is not None and max_clock_skew_hours is not None:
-        skew = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(max_clock_skew_hours * 60)))
-        raw = raw.where(F.col("landed_at") >= F.lit(start).cast("timestamp") - skew)
-    rows = clean.clean_aqi(raw)
+    pin_utc(spark)
+    if layout == "landed":
+        raw_rows = raw.read_raw(spark, root, "aqi", start=start, end=end)
+    else:
+        raw_rows = read_table(spark, root, "aqi_readings")
+        if start is not None and max_clock_skew_hours is not None:
+            skew = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(max_clock_skew_hours * 60)))
+            raw_rows = raw_rows.where(
+                F.col("landed_at") >= F.lit(start).cast("timestamp") - skew)
+    rows = clean.clean_aqi(raw_rows)
     if start is not None:
         rows = rows.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
     if end is not None:
