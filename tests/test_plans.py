@@ -69,3 +69,14 @@ def test_summaries_ignore_order_and_partitioning(spark, rows, parts):
     assert sum(r.total_records for r in a.collect()) == kept
     hourly = summaries.hourly_timeseries(clean.clean_aqi(shuffled)).collect()
     assert sum(r.total_records for r in hourly) == kept
+
+
+def test_dimension_joins_become_broadcasts_at_run_time(spark, sf0001):
+    # Adaptive execution measures the small sides (sites, station codes) and
+    # switches those joins to broadcast joins in the final plan.
+    df = models.station_lookup(spark, sf0001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final_plan = plan.split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final_plan
+    assert "SortMergeJoin" not in final_plan
