@@ -89,3 +89,27 @@ def read_raw(spark: SparkSession, root: str, feed: str, fmt: str = "json", lande
         hi = F.date_format(F.lit(end).cast("timestamp"), "yyyy-MM-dd-HH")
         df = df.where(F.concat_ws("-", day_key, F.coalesce(F.col("hour"), F.lit("00"))) <= hi)
     return df.select(*schema.fieldNames())
+
+
+CAPTURE_PARTITIONS = ["feed", "year", "month", "day"]
+
+
+def land_captures(payloads: DataFrame, path: str, mode: str = "append") -> None:
+    """Store captured responses under ``feed=/year=/month=/day=`` of the capture time.
+
+    Partitioning by feed lets each feed's normalizer read only its own
+    files; records are range-partitioned on (feed, capture time) so a busy
+    feed or day is split across tasks rather than written by one.
+    """
+    parts = time_partitions(F.col("fetched_at"))
+    out = payloads.withColumns({c: parts[c] for c in CAPTURE_PARTITIONS[1:]})
+    out = out.repartitionByRange(F.col("feed"), F.col("fetched_at"),
+                                 F.xxhash64(*[F.col(c) for c in payloads.columns]))
+    out.write.mode(mode).partitionBy(*CAPTURE_PARTITIONS).parquet(path)
+
+
+def read_captures(spark: SparkSession, path: str) -> DataFrame:
+    """Captured responses stored by :func:`land_captures`, with the declared schema."""
+    full = T.StructType(schemas.PAYLOADS.fields[:1] + schemas.PAYLOADS.fields[2:]
+                        + [T.StructField(c, T.StringType()) for c in CAPTURE_PARTITIONS])
+    return spark.read.schema(full).parquet(path).select(*schemas.PAYLOADS.fieldNames())
