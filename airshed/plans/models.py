@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from airshed.ml import baseline, features, forest
 from airshed.operators import clean
 from airshed.plans import batch
-from airshed.session import pin_utc, work_dir
+from airshed.session import checkpoint_root, pin_utc, work_dir
 from airshed.sources import sinks
 from airshed.sources.tables import read_table
 
@@ -170,7 +170,10 @@ def score_stations_run(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
     """
     folder = model_folder(spark, root, model_dir)
     summary = batch.station_summary(spark, root) if summary is None else summary
-    run = score_summary(spark, root, summary, run_ts, load_model(folder))
+    # One row per station: checkpointed once, then tested, appended and returned
+    # without recomputing the summary from the readings.
+    checkpoint_root(spark)
+    run = score_summary(spark, root, summary, run_ts, load_model(folder)).checkpoint(eager=True)
     scratch = work_dir(spark, "scoring")
     history_path = history_path or f"{scratch}/prediction_history"
     metadata_path = metadata_path or f"{scratch}/model_metadata"

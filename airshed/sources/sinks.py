@@ -46,9 +46,11 @@ def append_run(run: DataFrame, history_path: str, run_ts) -> bool:
     """Add one scoring run to the prediction history, partitioned by ``run_id``.
 
     Dynamic partition overwrite replaces only this run's partition, so a
-    retried run replaces itself instead of appending twice.  Returns whether
-    the run has rows (an empty run writes no partition).
+    retried run replaces itself instead of appending twice.  An empty run
+    writes nothing at all.  Returns whether the run was written.
     """
+    if run.isEmpty():
+        return False
     rows = run.select(
         run_id(run_ts).alias("run_id"), "station", "current_aqi", "ml_predicted_aqi",
         "ml_category", "lat", "lon", F.date_format("timestamp", ISO_UTC).alias("timestamp"))
@@ -59,11 +61,7 @@ def append_run(run: DataFrame, history_path: str, run_ts) -> bool:
         rows.write.mode("overwrite").partitionBy("run_id").parquet(history_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    try:
-        this_run = spark.read.parquet(history_path).where(F.col("run_id") == run_id(run_ts))
-        return not this_run.isEmpty()
-    except Exception:
-        return False
+    return True
 
 
 def metadata_frame(metrics: DataFrame, importances: DataFrame, history: DataFrame,

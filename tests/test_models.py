@@ -126,3 +126,4 @@ def test_empty_summary_writes_nothing(spark, sf001, trained, scratch_dir):
                                     summary=empty)
     assert out.count() == 0
     assert not os.path.exists(meta)
+    assert not os.path.exists(history)
