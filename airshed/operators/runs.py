@@ -29,13 +29,18 @@ def current_model(metadata: DataFrame) -> DataFrame:
 def ml_report(history: DataFrame, metadata: DataFrame) -> DataFrame:
     """Newest run's rows with the current model's metrics and importances.
 
-    No rows when either input is empty.
+    The current model is a one-row aggregate entering the plan as a scalar
+    subquery; no rows come back when either input is empty.
     """
-    model = current_model(metadata).select(
-        F.col("model_metrics.mae").alias("mae"), F.col("model_metrics.rmse").alias("rmse"),
-        F.col("model_metrics.r2").alias("r2"), F.col("feature_importance").alias("importances"))
-    # The model side is one row; its broadcast is bounded by construction.
-    return latest_run(history).select(*LOG_COLUMNS).join(F.broadcast(model), how="inner")
+    model = metadata.agg(F.max_by(
+        F.struct(F.col("model_metrics.mae").alias("mae"),
+                 F.col("model_metrics.rmse").alias("rmse"),
+                 F.col("model_metrics.r2").alias("r2"),
+                 F.col("feature_importance").alias("importances")),
+        F.col("timestamp")).alias("m"))
+    rows = latest_run(history).select(*LOG_COLUMNS).withColumn("_m", model.scalar())
+    return rows.where(F.col("_m").isNotNull()).select(
+        *LOG_COLUMNS, "_m.mae", "_m.rmse", "_m.r2", "_m.importances")
 
 
 def metadata_record(history: DataFrame, metadata: DataFrame, run_ts) -> DataFrame:

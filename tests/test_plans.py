@@ -27,9 +27,10 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
-def test_no_python_evaluation(spark, sf0001, job):
+def test_no_python_evaluation_or_cross_join(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):

@@ -102,3 +102,13 @@ def test_snapshot_of_empty_feeds(spark):
                          summaries.weather_summary(weather), summaries.uv_summary(uv),
                          "2026-01-01 00:00:00").first()
     assert row.summary == [] and row.traffic == [] and row.weather == [] and row.uv is None
+
+
+def test_ml_report_is_empty_when_either_input_is(spark, sf0001):
+    from airshed.operators import runs
+    from airshed.sources.tables import read_table
+    history = read_table(spark, sf0001, "prediction_log")
+    metadata = read_table(spark, sf0001, "model_metadata")
+    assert runs.ml_report(history, metadata.limit(0)).count() == 0
+    assert runs.ml_report(history.limit(0), metadata).count() == 0
+    assert runs.ml_report(history, metadata).count() == runs.latest_run(history).count()
