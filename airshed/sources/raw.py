@@ -15,6 +15,8 @@ from airshed.functions.parse import parse_iso_utc
 from airshed.sources import schemas
 
 PARTITION_COLUMNS = ["year", "month", "day", "hour"]
+# Timestamps in landed JSON keep microseconds (Spark's default keeps milliseconds).
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def time_partitions(ts: Column) -> dict[str, Column]:
@@ -51,6 +53,7 @@ def land_raw(df: DataFrame, path: str, time_col: str = "timestamp", fmt: str = "
     record_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     out = df.withColumns({c: parts[c] for c in columns}).repartitionByRange(ts, record_hash)
     (out.write.mode(mode).format(fmt).option("ignoreNullFields", "false")
+     .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
      .partitionBy(*columns).save(path))
 
 
@@ -73,7 +76,8 @@ def read_raw(spark: SparkSession, root: str, feed: str, fmt: str = "json", lande
                                          PARTITION_COLUMNS])
     path = f"{root.rstrip('/')}/{feed}"
     try:
-        df = spark.read.schema(full).format(fmt).load(path)
+        df = (spark.read.schema(full).format(fmt)
+              .option("timestampFormat", JSON_TIMESTAMP_FORMAT).load(path))
         df.schema
     except AnalysisException as err:
         missing = "PATH_NOT_FOUND" in (err.getCondition() or "")

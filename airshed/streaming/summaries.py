@@ -19,7 +19,8 @@ from airshed.streaming.runner import overwrite_each_batch, start
 def readings_stream(spark: SparkSession, landed_path: str, feed: str, fmt: str = "json",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed feed folder as a file stream, with the feed's declared schema."""
-    reader = spark.readStream.schema(raw.feed_schema(feed)).format(fmt)
+    reader = (spark.readStream.schema(raw.feed_schema(feed)).format(fmt)
+              .option("timestampFormat", raw.JSON_TIMESTAMP_FORMAT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landed_path).select(*raw.feed_schema(feed).fieldNames())
