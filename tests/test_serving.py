@@ -112,3 +112,23 @@ def test_ml_report_is_empty_when_either_input_is(spark, sf0001):
     assert runs.ml_report(history, metadata.limit(0)).count() == 0
     assert runs.ml_report(history.limit(0), metadata).count() == 0
     assert runs.ml_report(history, metadata).count() == runs.latest_run(history).count()
+
+
+def test_prediction_accuracy_window_edges(spark):
+    from airshed.operators import runs
+    # Made-up runs and readings for the test.  Each run's window is
+    # [run time, run time + 1 hour); the repeated prediction row counts once.
+    history = spark.createDataFrame(
+        [("20260301_103000", "s1", 50.0), ("20260301_103000", "s1", 50.0),
+         ("20260301_110000", "s2", 80.0), ("20260301_150000", "s1", 10.0)],
+        "run_id string, station string, ml_predicted_aqi double")
+    ts = dt.datetime
+    readings = spark.createDataFrame(
+        [("s1", ts(2026, 3, 1, 10, 30, 0), 40), ("s1", ts(2026, 3, 1, 11, 29, 59, 999999), 60),
+         ("s1", ts(2026, 3, 1, 11, 30, 0), 1000), ("s1", ts(2026, 3, 1, 10, 29, 59), 1000),
+         ("s2", ts(2026, 3, 1, 11, 0, 0), 70), ("s2", ts(2026, 3, 1, 11, 59, 59), 90),
+         ("s2", ts(2026, 3, 1, 12, 0, 0), 1000)],
+        "station string, timestamp timestamp, aqi int")
+    out = {r.station: r for r in runs.prediction_accuracy(history, readings).collect()}
+    assert (out["s1"].runs, out["s1"].mae, out["s1"].bias) == (1, 0.0, 0.0)
+    assert (out["s2"].runs, out["s2"].mae, out["s2"].bias) == (1, 0.0, 0.0)
