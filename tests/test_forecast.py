@@ -73,3 +73,21 @@ def test_station_summary_and_hours_of_the_golden_rows(spark):
              for r in summaries.hourly_timeseries(_aqi(spark)).collect()}
     assert hours == {"2024-01-01 10:00": (120, 100, 2), "2024-01-01 11:00": (51, 50, 2),
                      "2024-01-01 17:00": (301, 100, 3)}
+
+
+def test_uv_summary_takes_the_highest_daily_maximum(spark):
+    # Made-up UV rows: (uv, uv_max).
+    df = spark.createDataFrame([(0.0, 8.0), (6.0, 9.0), (None, 7.0)], "uv double, uv_max double")
+    row = summaries.uv_summary(df.select(F.col("uv").cast("float").alias("uv"),
+                                         F.col("uv_max").cast("float").alias("uv_max"),
+                                         F.lit(None).cast("float").alias("ozone"))).first()
+    assert (row.avg_uv, row.max_uv, row.total_records) == (3.0, 9.0, 3)
+
+
+def test_proxy_inputs_turn_missing_pm25_into_zero(spark):
+    from airshed.ml import features
+    df = spark.createDataFrame([("meridia-north", 110.0, None)],
+                               "station string, avg_aqi double, avg_pm25 double")
+    row = features.proxy_inputs(df).first()
+    assert (row.pm10, row.so2, row.co, row.no2) == (0.0, 0.0, 0.0, 0.0)
+    assert abs(row.o3 - 1.1) < 1e-12
