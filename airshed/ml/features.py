@@ -106,3 +106,22 @@ def live_pollutant_inputs(clean_aqi_with_pollutants: DataFrame) -> DataFrame:
     """Per station: means of the raw pollutant readings (0 when none)."""
     return clean_aqi_with_pollutants.groupBy("station").agg(
         *[F.coalesce(F.avg(p), F.lit(0.0)).alias(p) for p in POLLUTANTS])
+
+
+def alias_fallbacks(aqi_readings: DataFrame, clean_aqi: DataFrame, sites: DataFrame,
+                    codes: DataFrame, default_site: str = DEFAULT_ALIAS_SITE) -> DataFrame:
+    """Per training alias: live stations scored with it, how many of them fell back to the
+    default alias (absent from sites, or without an alias there), and their cleaned readings.
+    """
+    lookup = station_lookup(aqi_readings, sites, codes, default_site=default_site)
+    named = sites.where((F.col("kind") == "station") & F.col("alias").isNotNull()).select(
+        F.col("site").alias("station"), F.lit(False).alias("_fallback"))
+    readings = clean_aqi.groupBy("station").agg(F.count(F.lit(1)).alias("_readings"))
+    per_station = (lookup.join(named, "station", "left").join(readings, "station", "left")
+                   .select("alias", "stasiun_enc",
+                           F.coalesce(F.col("_fallback"), F.lit(True)).alias("_fallback"),
+                           F.coalesce(F.col("_readings"), F.lit(0)).alias("_readings")))
+    return per_station.groupBy("alias", "stasiun_enc").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.count_if(F.col("_fallback")).alias("fallback_stations"),
+        F.sum("_readings").cast("bigint").alias("readings"))

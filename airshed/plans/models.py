@@ -53,6 +53,14 @@ def station_lookup(spark: SparkSession, root: str, default_alias: str | None = N
                                    features.station_codes(_history(spark, root)), default_alias)
 
 
+def alias_fallbacks(spark: SparkSession, root: str) -> DataFrame:
+    """Per training alias, the live stations scored with it and how many fell back to the default."""
+    pin_utc(spark)
+    raw = read_table(spark, root, "aqi_readings")
+    return features.alias_fallbacks(raw, clean.clean_aqi(raw), read_table(spark, root, "sites"),
+                                    features.station_codes(_history(spark, root)))
+
+
 def proxy_model_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Stand-in pollutant inputs per station from the station summary."""
     return features.proxy_inputs(batch.station_summary(spark, root))

@@ -20,6 +20,7 @@ QUERIES = {
     "proxy_model_inputs": models.proxy_model_inputs,
     "scoring_features": models.scoring_features,
     "baseline_metrics": models.baseline_metrics,
+    "alias_fallbacks": models.alias_fallbacks,
 }
 
 
