@@ -14,7 +14,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _checks(df: DataFrame, feed: str, checks: dict) -> DataFrame:
+def _failing_counts(df: DataFrame, feed: str, checks: dict) -> DataFrame:
     """Count rows failing each check (independently) in one pass, as long rows."""
     counts = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
     return counts.unpivot([], list(checks), "check_name", "rows").select(
@@ -29,13 +29,13 @@ def raw_quality_report(aqi: DataFrame, weather: DataFrame, traffic: DataFrame,
     a_ts = parse_iso_utc(F.col("timestamp")).isNull()
     everything = F.lit(True)
     return _union([
-        _checks(aqi, "aqi", {"raw": everything, "null_station": a_station, "bad_aqi": a_aqi,
+        _failing_counts(aqi, "aqi", {"raw": everything, "null_station": a_station, "bad_aqi": a_aqi,
                              "bad_timestamp": a_ts, "kept": ~(a_station | a_aqi | a_ts)}),
-        _checks(traffic, "traffic", {"raw": everything, "null_point": F.col("point").isNull(),
+        _failing_counts(traffic, "traffic", {"raw": everything, "null_point": F.col("point").isNull(),
                                      "kept": F.col("point").isNotNull()}),
-        _checks(weather, "weather", {"raw": everything, "null_temp": F.col("temp").isNull(),
+        _failing_counts(weather, "weather", {"raw": everything, "null_temp": F.col("temp").isNull(),
                                      "kept": F.col("temp").isNotNull()}),
-        _checks(uv, "uv", {"raw": everything, "kept": everything}),
+        _failing_counts(uv, "uv", {"raw": everything, "kept": everything}),
     ])
 
 
