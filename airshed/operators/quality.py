@@ -29,12 +29,15 @@ def raw_quality_report(aqi: DataFrame, weather: DataFrame, traffic: DataFrame,
     a_ts = parse_iso_utc(F.col("timestamp")).isNull()
     everything = F.lit(True)
     return _union([
-        _failing_counts(aqi, "aqi", {"raw": everything, "null_station": a_station, "bad_aqi": a_aqi,
-                             "bad_timestamp": a_ts, "kept": ~(a_station | a_aqi | a_ts)}),
-        _failing_counts(traffic, "traffic", {"raw": everything, "null_point": F.col("point").isNull(),
-                                     "kept": F.col("point").isNotNull()}),
-        _failing_counts(weather, "weather", {"raw": everything, "null_temp": F.col("temp").isNull(),
-                                     "kept": F.col("temp").isNotNull()}),
+        _failing_counts(aqi, "aqi", {
+            "raw": everything, "null_station": a_station, "bad_aqi": a_aqi,
+            "bad_timestamp": a_ts, "kept": ~(a_station | a_aqi | a_ts)}),
+        _failing_counts(traffic, "traffic", {
+            "raw": everything, "null_point": F.col("point").isNull(),
+            "kept": F.col("point").isNotNull()}),
+        _failing_counts(weather, "weather", {
+            "raw": everything, "null_temp": F.col("temp").isNull(),
+            "kept": F.col("temp").isNotNull()}),
         _failing_counts(uv, "uv", {"raw": everything, "kept": everything}),
     ])
 

@@ -31,7 +31,9 @@ def refresh_on_arrival(spark: SparkSession, landed_root: str, out_root: str, che
     ``aqi_history`` tables used for model features and training.
     """
     watch = (spark.readStream.schema(raw.feed_schema("aqi")).format("json")
-             .option("timestampFormat", raw.JSON_TIMESTAMP_FORMAT).load(f"{landed_root.rstrip('/')}/aqi").select(F.lit(1).alias("arrived")))
+             .option("timestampFormat", raw.JSON_TIMESTAMP_FORMAT)
+             .load(f"{landed_root.rstrip('/')}/aqi")
+             .select(F.lit(1).alias("arrived")))
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
