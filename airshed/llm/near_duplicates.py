@@ -141,8 +141,8 @@ def _links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
     best = (pairs.select("a", "b", "estimate", F.explode(F.array("a", "b")).alias("node"))
             .groupBy("node").agg(F.max(F.struct("estimate", "a", "b")).alias("best"))
             .select("best.a", "best.b").distinct())
-    roots = components(settle(_confirmed(best, sets, how)))
-    late = settle(_confirmed(_rooted(pairs, roots), sets, how))
+    roots = components(_confirmed(best, sets, how))
+    late = _confirmed(_rooted(pairs, roots), sets, how)
     return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(late))
 
 
