@@ -17,8 +17,9 @@ def parse_aqi(text: Column) -> Column:
     and words give null.  Out-of-range numbers give null instead of failing.
     """
     trimmed = F.trim(text)
+    whole = F.regexp_replace(trimmed, r"\..*$", "")
     return F.when(trimmed.rlike(PLAIN_NUMBER),
-                  trimmed.try_cast("decimal(38,9)").try_cast("int"))
+                  F.when(whole.rlike("^[+-]?$"), 0).otherwise(whole.try_cast("int")))
 
 
 def parse_iso_utc(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airshed.operators import clean, forecast, rollups, summaries
 from airshed.plans import models
-from airshed.session import checkpoint_root, pin_utc, work_dir
+from airshed.session import checkpoint_root, path_exists, pin_utc, work_dir
 from airshed.sources import raw, sinks
 from airshed.sources.schemas import FEED_TABLES
 from airshed.sources.tables import read_optional, read_table
@@ -20,7 +20,7 @@ def read_feeds(spark: SparkSession, root: str, layout: str = "tables"):
     """The four raw feeds and which of them exist.
 
     ``layout="tables"`` reads ``<root>/<feed>_readings.parquet``; ``"landed"``
-    reads landed JSON-lines folders ``<root>/<feed>/year=...``.  A missing
+    reads landed JSON-lines folders ``<root>/feed=<feed>/year=...``.  A missing
     AQI feed raises; a missing optional feed reads as empty.
     """
     pin_utc(spark)
@@ -28,7 +28,7 @@ def read_feeds(spark: SparkSession, root: str, layout: str = "tables"):
     for feed, table in FEED_TABLES.items():
         if layout == "landed":
             df = raw.read_raw(spark, root, feed, optional=feed in OPTIONAL_FEEDS)
-            exists = feed not in OPTIONAL_FEEDS or bool(df.inputFiles())
+            exists = path_exists(spark, raw.feed_path(root, feed))
         elif feed in OPTIONAL_FEEDS:
             df, exists = read_optional(spark, root, table)
         else:

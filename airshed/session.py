@@ -36,7 +36,12 @@ def build_session(master: str | None = None, app_name: str = "airshed",
 
 
 def pin_utc(spark: SparkSession) -> None:
-    """Feed times are zone-less UTC text; parse and bucket them in UTC."""
+    """Settings that the feeds' text needs.
+
+    Times are zone-less UTC text, parsed and bucketed in UTC.  Of repeated keys in a
+    JSON object the last one counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

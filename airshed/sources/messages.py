@@ -3,8 +3,8 @@
 A message is ``(topic, key, value)`` with a null key and a UTF-8 JSON value
 that writes every field, nulls included.  With a Kafka bootstrap address the
 messages go to Kafka (the connector must be on the classpath); otherwise
-they are appended as JSON lines under ``<path>/topic=<topic>/``, which a
-file stream source can replay.
+they are appended to a folder of Parquet files with Kafka's columns, which
+:func:`read_feed_stream` subscribes to.
 """
 
 from __future__ import annotations
@@ -42,8 +42,10 @@ def publish(messages: DataFrame, path: str | None = None,
     if kafka_bootstrap:
         (out.write.format("kafka").option("kafka.bootstrap.servers", kafka_bootstrap).save())
     elif path:
-        (out.select("topic", F.col("value").cast("string").alias("value"))
-         .write.mode("append").partitionBy("topic").json(path))
+        (out.select("topic", F.lit(0).alias("partition"),
+                    F.monotonically_increasing_id().alias("offset"),
+                    F.current_timestamp().alias("timestamp"), "key", "value")
+         .write.mode("append").parquet(path))
     else:
         raise ValueError("publish needs a Kafka bootstrap address or a folder")
 

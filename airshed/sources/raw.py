@@ -7,11 +7,11 @@ reader declares each feed's schema instead of inferring it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from airshed.functions.parse import parse_iso_utc
+from airshed.session import path_exists
 from airshed.sources import schemas
 
 PARTITION_COLUMNS = ["year", "month", "day", "hour"]
@@ -63,9 +63,17 @@ def feed_schema(feed: str, landed: bool = True):
     return tables[feed] if landed else schemas.FEED_RECORDS[feed]
 
 
+def feed_path(root: str, feed: str) -> str:
+    """The folder of one feed's landed records."""
+    return f"{root.rstrip('/')}/feed={feed}"
+
+
 def read_raw(spark: SparkSession, root: str, feed: str, fmt: str = "json", landed: bool = True,
              optional: bool = False, start=None, end=None) -> DataFrame:
-    """Scan a landed feed folder ``<root>/<feed>`` with the declared schema.
+    """Scan one feed's landed records under ``<root>/feed=<feed>`` with the declared schema.
+
+    The root is read and pruned to the feed, so records landed by a stream are
+    read through its commit log: none twice, and none of an unfinished batch.
 
     ``start``/``end`` bound the partition hours read (partition pruning).  With
     ``optional`` a missing folder yields an empty typed DataFrame; every other
@@ -73,17 +81,13 @@ def read_raw(spark: SparkSession, root: str, feed: str, fmt: str = "json", lande
     """
     schema = feed_schema(feed, landed)
     full = T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in
-                                         PARTITION_COLUMNS])
-    path = f"{root.rstrip('/')}/{feed}"
-    try:
-        df = (spark.read.schema(full).format(fmt)
-              .option("timestampFormat", JSON_TIMESTAMP_FORMAT).load(path))
-        df.schema
-    except AnalysisException as err:
-        missing = "PATH_NOT_FOUND" in (err.getCondition() or "")
-        if optional and missing:
-            return spark.createDataFrame([], schema)
-        raise
+                                         ["feed", *PARTITION_COLUMNS]])
+    if not path_exists(spark, feed_path(root, feed)):
+        # Loading a missing folder raises Spark's own error.
+        return (spark.createDataFrame([], schema) if optional
+                else spark.read.schema(schema).format(fmt).load(feed_path(root, feed)))
+    df = (spark.read.schema(full).format(fmt).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+          .load(root).where(F.col("feed") == feed))
     day_key = F.concat_ws("-", F.col("year"), F.col("month"), F.col("day"))
     if start is not None:
         lo = F.date_format(F.lit(start).cast("timestamp"), "yyyy-MM-dd-HH")

@@ -54,24 +54,18 @@ def append_run(run: DataFrame, history_path: str, run_ts) -> bool:
     rows = run.select(
         run_id(run_ts).alias("run_id"), "station", "current_aqi", "ml_predicted_aqi",
         "ml_category", "lat", "lon", F.date_format("timestamp", ISO_UTC).alias("timestamp"))
-    spark = run.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("run_id").parquet(history_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(history_path))
     return True
 
 
 def metadata_frame(metrics: DataFrame, importances: DataFrame, history: DataFrame,
                    run_ts) -> DataFrame:
-    """The one-row metadata record: run time, metrics, importances, newest run size."""
+    """The one-row metadata record: run time, metrics, importances, size of this run."""
     imp = importances.agg(F.sort_array(F.collect_list(F.struct(
         F.col("feature"), (F.col("importance_pct") / 100).alias("importance"))))
         .alias("feature_importance"))
-    newest = history.agg(F.max("run_id"))
-    run_size = history.where(F.col("run_id") == newest.scalar()).agg(F.count(F.lit(1)))
+    run_size = history.where(F.col("run_id") == run_id(run_ts)).agg(F.count(F.lit(1)))
     return metrics.select(
         F.date_format(F.lit(run_ts).cast("timestamp"), ISO_UTC).alias("timestamp"),
         F.struct("mae", "rmse", "r2", "training_samples", "test_samples", "features")

@@ -8,18 +8,20 @@ from airshed.operators import normalize
 from airshed.sources import messages, raw
 from airshed.streaming.runner import start
 
+HOUR_SPLITS = 2
 FEED_OF_TOPIC = {topic: feed for feed, topic in messages.TOPICS.items()}
 
 
 def landed_records(stream: DataFrame) -> DataFrame:
-    """Messages whose value is UTF-8 JSON of an object, tagged with their feed and
-    the zero-padded UTC hour parts of the broker timestamp."""
+    """Messages whose value is UTF-8 JSON of an object, as one line each, tagged with
+    their feed and the zero-padded UTC hour parts of the broker timestamp."""
     text = F.col("value").cast("string")
     feed = F.element_at(F.create_map(*[x for pair in FEED_OF_TOPIC.items()
                                        for x in (F.lit(pair[0]), F.lit(pair[1]))]),
                         F.col("topic"))
-    objects = stream.where(normalize.parsed(text).isNotNull())
-    return objects.select(text.alias("value"), feed.alias("feed"),
+    objects = stream.where(F.is_valid_utf8(text) & normalize.parsed(text).isNotNull())
+    # JSON allows bare line breaks only between tokens, where a space means the same.
+    return objects.select(F.translate(text, "\r\n", "  ").alias("value"), feed.alias("feed"),
                           *[c.alias(n) for n, c in raw.time_partitions(F.col("timestamp")).items()]
                           ).where(F.col("feed").isNotNull())
 
@@ -31,8 +33,14 @@ def ingest_feed_messages(stream: DataFrame, landed_root: str, checkpoint: str,
     The file sink with a checkpoint commits each batch exactly once: after a
     restart, messages are neither lost nor landed twice.  Repeated message
     values are landed every time; nothing is deduplicated.
+
+    Records are grouped by feed and hour before the write, so an hour gets
+    ``HOUR_SPLITS`` files a batch at most, and a hot hour is still written by
+    more than one task.
     """
-    writer = (landed_records(stream).writeStream.format("text").outputMode("append")
+    split = F.pmod(F.xxhash64("value"), F.lit(HOUR_SPLITS))
+    rows = landed_records(stream).repartition("feed", *raw.PARTITION_COLUMNS, split)
+    writer = (rows.writeStream.format("text").outputMode("append")
               .partitionBy("feed", *raw.PARTITION_COLUMNS))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

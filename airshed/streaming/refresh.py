@@ -22,7 +22,7 @@ def refresh_on_arrival(spark: SparkSession, landed_root: str, out_root: str, che
                        trigger: str = "5 minutes", score: bool = True,
                        history_path: str | None = None, metadata_path: str | None = None,
                        model_dir: str | None = None, history_root: str | None = None):
-    """Watch ``<landed_root>/aqi`` and run a refresh cycle for each batch of new files.
+    """Watch ``<landed_root>/feed=aqi`` and run a refresh cycle for each batch of new files.
 
     The cycle reads every landed feed under ``landed_root`` (whole history),
     overwrites the processed tables under ``out_root`` and, with ``score``,
@@ -32,7 +32,7 @@ def refresh_on_arrival(spark: SparkSession, landed_root: str, out_root: str, che
     """
     watch = (spark.readStream.schema(raw.feed_schema("aqi")).format("json")
              .option("timestampFormat", raw.JSON_TIMESTAMP_FORMAT)
-             .load(f"{landed_root.rstrip('/')}/aqi")
+             .load(raw.feed_path(landed_root, "aqi"))
              .select(F.lit(1).alias("arrived")))
 
     def cycle(batch: DataFrame, batch_id: int) -> None:

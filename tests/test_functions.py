@@ -69,3 +69,11 @@ def test_short_name_removes_first_prefix_only(spark):
     values = ["meridia-north", "x-meridia-meridia-y", "harbor-ring", "Meridia-North", None]
     assert _eval(spark, values, "string", text.short_name) == [
         "north", "x-meridia-y", "harbor-ring", "Meridia-North", None]
+
+
+def test_aqi_integer_part_is_never_rounded_up(spark):
+    from airshed.functions.parse import parse_aqi
+    from pyspark.sql import functions as F
+    texts = ["57.9999999999", "-0.5", ".7", "+12.", "99999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_aqi(F.col("t")).alias("a"))
+    assert [r.a for r in rows.collect()] == [57, 0, 0, 12, None]

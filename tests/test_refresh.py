@@ -63,8 +63,8 @@ def test_missing_aqi_feed_fails_and_writes_nothing(spark, sf0001, scratch_dir):
 def test_refresh_reads_landed_folders(spark, sf0001, scratch_dir):
     landed = f"{scratch_dir}/landed"
     for feed, table in [("aqi", "aqi_readings"), ("traffic", "traffic_readings")]:
-        raw.land_raw(read_table(spark, sf0001, table), f"{landed}/{feed}")
-    assert os.path.isdir(f"{landed}/aqi/year=2026/month=03")
+        raw.land_raw(read_table(spark, sf0001, table), raw.feed_path(landed, feed))
+    assert os.path.isdir(f"{landed}/feed=aqi/year=2026/month=03")
     out = f"{scratch_dir}/processed"
     counts = refresh.refresh(spark, landed, out, layout="landed")
     assert set(counts) == {"station_summary", "predictions", "timeseries", "traffic_summary"}
@@ -76,7 +76,7 @@ def test_refresh_reads_landed_folders(spark, sf0001, scratch_dir):
 
 def test_read_raw_prunes_hours(spark, sf0001, scratch_dir):
     landed = f"{scratch_dir}/landed"
-    raw.land_raw(read_table(spark, sf0001, "aqi_readings"), f"{landed}/aqi")
+    raw.land_raw(read_table(spark, sf0001, "aqi_readings"), raw.feed_path(landed, "aqi"))
     part = raw.read_raw(spark, landed, "aqi", start="2026-04-01 00:00:00",
                         end="2026-04-02 23:00:00")
     files = [r[0] for r in part.select(F.input_file_name()).distinct().collect()]
@@ -99,7 +99,7 @@ def test_upsert_equals_full_series(spark, sf001, scratch_dir):
     want = [tuple(r) for r in batch.hourly_timeseries(spark, sf001).collect()]
     ok, msg = same_rows(got, want)
     assert ok, msg
-    exact = incremental.touched_hours_series(raw_aqi, cutoff, max_clock_skew_hours=None)
+    exact = incremental.touched_hours_series(raw_aqi, cutoff)
     assert same_rows([tuple(r) for r in exact.collect()], [tuple(r) for r in updates.collect()])[0]
 
 
@@ -134,14 +134,14 @@ def test_refresh_runs_when_data_arrives(spark, sf0001, scratch_dir):
     landed, out = f"{scratch_dir}/landed", f"{scratch_dir}/processed"
     aqi = read_table(spark, sf0001, "aqi_readings")
     first = aqi.where(F.col("landed_at") < F.lit("2026-04-15").cast("timestamp"))
-    raw.land_raw(first, f"{landed}/aqi", granularity="day")
+    raw.land_raw(first, raw.feed_path(landed, "aqi"), granularity="day")
     kwargs = dict(trigger="available_now", history_path=f"{scratch_dir}/h",
                   metadata_path=f"{scratch_dir}/m", history_root=sf0001)
     refresh_on_arrival(spark, landed, out, f"{scratch_dir}/ck", **kwargs)
     n_first = spark.read.parquet(f"{out}/station_summary").agg(F.sum("total_records")).first()[0]
     assert n_first == clean.clean_aqi(first).count()
     raw.land_raw(aqi.where(F.col("landed_at") >= F.lit("2026-04-15").cast("timestamp")),
-                 f"{landed}/aqi", granularity="day")
+                 raw.feed_path(landed, "aqi"), granularity="day")
     import time
     time.sleep(1)  # a new run id needs a new second
     refresh_on_arrival(spark, landed, out, f"{scratch_dir}/ck", **kwargs)

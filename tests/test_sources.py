@@ -27,8 +27,8 @@ def test_other_read_errors_propagate(spark, scratch_dir):
 
 def test_landed_round_trip_keeps_rows_and_zero_padding(spark, sf0001, scratch_dir):
     df = read_table(spark, sf0001, "weather_readings")
-    raw.land_raw(df, f"{scratch_dir}/weather")
-    months = sorted(os.listdir(f"{scratch_dir}/weather/year=2026"))
+    raw.land_raw(df, raw.feed_path(scratch_dir, "weather"))
+    months = sorted(os.listdir(f"{scratch_dir}/feed=weather/year=2026"))
     assert months and all(len(m.split("=")[1]) == 2 for m in months if m.startswith("month="))
     back = raw.read_raw(spark, scratch_dir, "weather")
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
