@@ -32,6 +32,9 @@ class ForestParams:
     seed: int = 42
     # Memory for split statistics per pass: more nodes per pass, fewer passes over the data.
     max_memory_mb: int = 1024
+    # Rows are dealt into this many sorted partitions, whatever the cluster, so that the
+    # same rows and seed give the same model.
+    partitions: int = 32
 
 
 def is_test_row(day: Column) -> Column:
@@ -57,7 +60,9 @@ def build_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
 
 
 def train(train_rows: DataFrame, params: ForestParams = ForestParams()) -> PipelineModel:
-    return build_pipeline(params).fit(train_rows)
+    ordered = (train_rows.repartition(params.partitions, "day", "station_name")
+               .sortWithinPartitions(*train_rows.columns))
+    return build_pipeline(params).fit(ordered)
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def metadata_record(history: DataFrame, metadata: DataFrame, run_ts) -> DataFram
 
 
 def run_time(run_id: F.Column) -> F.Column:
-    return F.to_timestamp(run_id, "yyyyMMdd_HHmmss")
+    return F.try_to_timestamp(run_id, F.lit("yyyyMMdd_HHmmss"))
 
 
 def prediction_accuracy(history: DataFrame, clean_aqi: DataFrame,

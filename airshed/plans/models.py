@@ -1,13 +1,13 @@
 """Model jobs: features, training, evaluation, importances and scoring runs.
 
-A trained forest is saved under a model folder (by default a folder under
-the checkpoint root, trained once per process and table folder) together
-with its test metrics, so scoring jobs load it instead of retraining.
+A trained forest is saved with its station codes and test metrics, by default in
+a folder under the checkpoint root named for the history it was trained on, so
+scoring jobs of any process load it instead of retraining.
 """
 
 from __future__ import annotations
 
-import threading
+import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from airshed.ml import baseline, features, forest
 from airshed.operators import clean
 from airshed.plans import batch
-from airshed.session import checkpoint_root, pin_utc, work_dir
+from airshed.session import checkpoint_root, path_exists, pin_utc, work_dir
 from airshed.sources import sinks
 from airshed.sources.tables import read_table
 
 DEFAULT_RUN_TS = "2026-06-01 00:00:00"
-_trained: dict[tuple, str] = {}
-_lock = threading.Lock()
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
@@ -66,15 +64,26 @@ def proxy_model_inputs(spark: SparkSession, root: str) -> DataFrame:
     return features.proxy_inputs(batch.station_summary(spark, root))
 
 
-def _lookup_for(spark: SparkSession, root: str, stations: DataFrame) -> DataFrame:
-    """Alias lookup for the stations of an input table (no second scan of the readings)."""
-    return features.station_lookup(stations.select("station"), read_table(spark, root, "sites"),
-                                   features.station_codes(_history(spark, root)))
+def _lookup_for(spark: SparkSession, root: str, stations: DataFrame,
+                folder: str | None = None) -> DataFrame:
+    """Alias lookup for the stations of an input table (no second scan of the readings).
+
+    With a model ``folder`` the codes are those that the model was trained with.
+    """
+    codes = (spark.read.parquet(f"{folder}/codes") if folder
+             else features.station_codes(_history(spark, root)))
+    return features.station_lookup(stations.select("station"), read_table(spark, root, "sites"), codes)
+
+
+def _once(df: DataFrame) -> DataFrame:
+    """One row per station, computed from the readings once and then reused."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scoring_features(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Per station, the ten ordered model features for one scoring time."""
-    inputs = proxy_model_inputs(spark, root)
+    inputs = _once(proxy_model_inputs(spark, root))
     return features.scoring_features(inputs, _lookup_for(spark, root, inputs), run_ts)
 
 
@@ -84,8 +93,13 @@ def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def fit_and_save(spark: SparkSession, root: str, model_dir: str,
                  params: forest.ForestParams = forest.ForestParams()) -> PipelineModel:
-    """Train on the 80 % split, save the model and its test metrics under ``model_dir``."""
-    train_rows, test_rows = _split(spark, root)
+    """Train on the 80 % split; save the model, its station codes and test metrics under ``model_dir``."""
+    checkpoint_root(spark)
+    history = _history(spark, root)
+    codes = features.station_codes(history).checkpoint(eager=True)
+    codes.coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/codes")
+    rows = features.history_features(history, codes).checkpoint(eager=True)
+    train_rows, test_rows = forest.split(rows)
     model = forest.train(train_rows, params)
     model.write().overwrite().save(f"{model_dir}/forest")
     metrics = forest.regression_metrics(forest.predict(model, test_rows))
@@ -98,18 +112,29 @@ def fit_and_save(spark: SparkSession, root: str, model_dir: str,
     return model
 
 
+def default_folder(spark: SparkSession, root: str, params: forest.ForestParams) -> str:
+    """The shared folder for the model of this history and these parameters.
+
+    Its name is a digest of both, so every process finds the same model, and a changed
+    history gets a new one.
+    """
+    history = _history(spark, root)
+    rows, digest = history.agg(F.count(F.lit(1)),
+                               F.sum(F.xxhash64(*history.columns).cast("decimal(38,0)"))).first()
+    name = hashlib.sha256(f"{rows} {digest} {params}".encode()).hexdigest()[:24]
+    return f"{checkpoint_root(spark).rstrip('/')}/airshed/models/{name}"
+
+
 def model_folder(spark: SparkSession, root: str, model_dir: str | None = None,
                  params: forest.ForestParams = forest.ForestParams()) -> str:
     """A folder holding a model trained on ``root``'s history, training it if needed."""
     if model_dir is not None:
         return model_dir
-    key = (root, params)
-    with _lock:
-        if key not in _trained:
-            folder = work_dir(spark, "models")
-            fit_and_save(spark, root, folder, params)
-            _trained[key] = folder
-        return _trained[key]
+    folder = default_folder(spark, root, params)
+    # Importances are written last.
+    if not path_exists(spark, f"{folder}/importances/_SUCCESS"):
+        fit_and_save(spark, root, folder, params)
+    return folder
 
 
 def load_model(folder: str) -> PipelineModel:
@@ -119,11 +144,7 @@ def load_model(folder: str) -> PipelineModel:
 def train_aqi_forest(spark: SparkSession, root: str, model_dir: str | None = None,
                      params: forest.ForestParams = forest.ForestParams()) -> DataFrame:
     """Fit the forest with a fixed seed, save it and return its test-set predictions."""
-    folder = work_dir(spark, "models") if model_dir is None else model_dir
-    model = fit_and_save(spark, root, folder, params)
-    if model_dir is None:
-        with _lock:
-            _trained[(root, params)] = folder
+    model = fit_and_save(spark, root, model_dir or default_folder(spark, root, params), params)
     _, test_rows = _split(spark, root)
     return forest.predict(model, test_rows).select("day", "station_name", "label", "prediction")
 
@@ -149,15 +170,15 @@ def baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_summary(spark: SparkSession, root: str, summary: DataFrame, run_ts,
-                  model: PipelineModel) -> DataFrame:
+                  folder: str) -> DataFrame:
     """Score stations of a summary: current AQI, forest prediction, category, coordinates.
 
-    The summary's own stations are looked up in ``root``'s sites and history
-    names, so scoring needs no raw readings.
+    The summary's own stations are looked up in ``root``'s sites and the codes saved
+    with the model, so scoring needs no raw readings.
     """
-    lookup = _lookup_for(spark, root, summary)
+    lookup = _lookup_for(spark, root, summary, folder)
     inputs = features.scoring_features(features.proxy_inputs(summary), lookup, run_ts)
-    scored = forest.score(model, inputs)
+    scored = forest.score(load_model(folder), inputs)
     current = summary.select("station", F.bround("avg_aqi", 2).alias("current_aqi"))
     return (scored.select("station", "ml_predicted_aqi", "ml_category")
             .join(current, "station")
@@ -177,11 +198,11 @@ def score_stations_run(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
     the same run); nothing is written for an empty summary.
     """
     folder = model_folder(spark, root, model_dir)
-    summary = batch.station_summary(spark, root) if summary is None else summary
+    summary = _once(batch.station_summary(spark, root)) if summary is None else summary
     # One row per station: checkpointed once, then tested, appended and returned
     # without recomputing the summary from the readings.
     checkpoint_root(spark)
-    run = score_summary(spark, root, summary, run_ts, load_model(folder)).checkpoint(eager=True)
+    run = score_summary(spark, root, summary, run_ts, folder).checkpoint(eager=True)
     scratch = work_dir(spark, "scoring")
     history_path = history_path or f"{scratch}/prediction_history"
     metadata_path = metadata_path or f"{scratch}/model_metadata"
@@ -200,7 +221,7 @@ def score_live_pollutants(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
     folder = model_folder(spark, root, model_dir)
     rows = clean.clean_aqi(read_table(spark, root, "aqi_readings"),
                            extra_columns=["pm10", "so2", "co", "o3", "no2"])
-    means = features.live_pollutant_inputs(rows)
-    inputs = features.scoring_features(means, _lookup_for(spark, root, means), run_ts)
+    means = _once(features.live_pollutant_inputs(rows))
+    inputs = features.scoring_features(means, _lookup_for(spark, root, means, folder), run_ts)
     scored = forest.score(load_model(folder), inputs)
     return scored.select("station", *features.POLLUTANTS, "ml_predicted_aqi", "ml_category")

@@ -128,3 +128,18 @@ def test_empty_summary_writes_nothing(spark, sf001, trained, scratch_dir):
     assert out.count() == 0
     assert not os.path.exists(meta)
     assert not os.path.exists(history)
+
+
+def test_model_does_not_depend_on_shuffle_partitions(spark, sf0001, scratch_dir):
+    from airshed.ml import forest
+    small, found = forest.ForestParams(num_trees=3, max_depth=4), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("4", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            model = models.fit_and_save(spark, sf0001, f"{scratch_dir}/{n}", small)
+            found.append(model.stages[-1].toDebugString.split("\n", 1)[1])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+    assert models.default_folder(spark, sf0001, small) == models.default_folder(spark, sf0001, small)
