@@ -24,13 +24,8 @@ def write_series(series: DataFrame, path: str) -> None:
 
 
 def _overwrite_days(rows: DataFrame, path: str) -> None:
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def merge_hours(updates: DataFrame, path: str) -> None:

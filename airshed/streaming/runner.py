@@ -46,10 +46,9 @@ def overwrite_each_batch(path: str, fmt: str = "parquet"):
 
     With complete output mode every batch carries the whole result, so
     replaying a batch after a failure rewrites the same table.  The result
-    holds one row per key (station, corridor or the single UV row), so it is
-    written as one file; micro-batch plans get no adaptive coalescing, and
-    one file per state partition would only multiply tiny files.
+    holds one row per key (station, corridor or the single UV row).  Only these
+    rows are shuffled into one file; the state keeps all of its partitions.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").format(fmt).save(path)
+        batch.repartition(1).write.mode("overwrite").format(fmt).save(path)
     return write

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airshed.operators import clean, forecast, summaries
+from airshed.session import checkpoint_root
 from airshed.sources import raw
 from airshed.streaming.incremental import merge_hours
 from airshed.streaming.runner import overwrite_each_batch, start
@@ -64,24 +65,22 @@ def stream_uv_summary(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def stream_hourly(stream: DataFrame, series_path: str, checkpoint: str,
-                  trigger: str = "available_now", watermark: str | None = None,
+                  trigger: str = "available_now",
                   state_partitions: int | None = None):
     """Hourly AQI series as one-hour event-time windows, merged hour by hour.
 
     Update mode emits only the hours a batch changed; each is merged into the
     stored series (partitioned by day), so a late reading rewrites its hour
-    and the other hours stay as they are.  Without a watermark the state
-    keeps one row per hour forever; with one (such as ``"3 days"``) hours
-    older than the watermark are dropped from state, and readings later than
-    that are ignored.
+    and the other hours stay as they are.  The state keeps one row per hour, so
+    no reading is too late.
     """
-    rows = clean.clean_aqi(stream)
-    if watermark:
-        rows = rows.withWatermark("timestamp", watermark)
-    agg = summaries.hourly_timeseries(rows, ordered=False)
+    agg = summaries.hourly_timeseries(clean.clean_aqi(stream), ordered=False)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # The merge reads the batch more than once; the state must advance once.
+        batch.persist()
         merge_hours(batch, series_path)
+        batch.unpersist()
 
     writer = agg.writeStream.outputMode("update").foreachBatch(merge)
     return start(writer, checkpoint, trigger, state_partitions=state_partitions,
@@ -115,15 +114,17 @@ def stream_rule_forecast(aqi_stream: DataFrame, traffic_stream: DataFrame, table
         F.avg("congestion_pct").alias("avg_congestion"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Both parts below read the batch; the state must advance once.
+        batch = batch.checkpoint(eager=True)
         inputs = batch.where(F.col("feed") == "aqi").select(
             "station", "current_avg_aqi", "avg_humidity", "avg_wind",
             F.col("_latest.lat").alias("lat"), F.col("_latest.lon").alias("lon"))
         city = batch.where(F.col("feed") == "traffic").agg(
             F.coalesce(F.max("avg_congestion"), F.lit(0.0)).alias("avg_congestion"))
-        # One row per station: a single file per rewrite.
-        forecast.rule_forecast(inputs, city).coalesce(1).write.mode("overwrite").parquet(
+        forecast.rule_forecast(inputs, city).repartition(1).write.mode("overwrite").parquet(
             table_path)
 
+    checkpoint_root(aqi_stream.sparkSession)
     writer = state.writeStream.outputMode("complete").foreachBatch(write)
     return start(writer, checkpoint, trigger, state_partitions=state_partitions,
                  spark=aqi_stream.sparkSession)
