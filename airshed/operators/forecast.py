@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from airshed.functions.bands import forecast_category
 
@@ -42,3 +42,33 @@ def rule_forecast(inputs: DataFrame, congestion: DataFrame | Column) -> DataFram
             .withColumn("predicted_aqi_next_hour", predicted)
             .withColumn("prediction_category", forecast_category(F.col("predicted_aqi_next_hour")))
             .select(*FORECAST_COLUMNS))
+
+
+def forecast_backtest(clean_aqi: DataFrame, clean_traffic: DataFrame) -> DataFrame:
+    """Per station, how forecasts from readings before each hour matched that hour's mean AQI.
+
+    Readings are first summed per hour.  Running sums over earlier hours then give
+    each hour's forecast inputs, so no reading meets another one.  The city's
+    congestion is one running sum over hours; its window holds a row per hour of
+    the calendar, however many readings there are.
+    """
+    hour = F.date_trunc("hour", F.col("timestamp")).alias("_hour")
+    sums = [f(c).alias(f"_{name}_{c}") for c in ("aqi", "humidity", "wind")
+            for name, f in (("sum", F.sum), ("n", F.count))]
+    hours = clean_aqi.where(F.col("timestamp").isNotNull()).groupBy("station", hour).agg(*sums)
+    traffic = (clean_traffic.where(F.col("timestamp").isNotNull()).groupBy(hour)
+               .agg(F.sum("congestion_pct").alias("_sum"), F.count("congestion_pct").alias("_n")))
+    calendar = (hours.select("_hour", F.lit(0.0).alias("_sum"), F.lit(0).alias("_n")).distinct()
+                .unionByName(traffic).groupBy("_hour").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")))
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    city = calendar.select("_hour", F.coalesce(F.try_divide(F.sum("_sum").over(earlier), F.sum("_n").over(earlier)),
+                                               F.lit(0.0)).alias("_congestion"))
+    before = Window.partitionBy("station").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    means = {c: F.try_divide(F.sum(f"_sum_{c}").over(before), F.sum(f"_n_{c}").over(before))
+             for c in ("aqi", "humidity", "wind")}
+    scored = (hours.select("station", "_hour", (F.col("_sum_aqi") / F.col("_n_aqi")).alias("_observed"),
+                           *[m.alias(f"_{c}") for c, m in means.items()])
+              .where(F.col("_aqi").isNotNull()).join(city, "_hour"))
+    error = rule_value(F.col("_aqi"), F.col("_humidity"), F.col("_wind"), F.col("_congestion")) - F.col("_observed")
+    return scored.groupBy("station").agg(F.count(F.lit(1)).alias("hours"), F.avg(F.abs(error)).alias("mae"),
+                                         F.avg(error).alias("bias"))

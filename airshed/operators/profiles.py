@@ -126,3 +126,22 @@ def station_coverage_by_day(clean_aqi: DataFrame) -> DataFrame:
     return (hourly.groupBy("station", F.to_date("_hour").alias("day"))
             .agg(F.sum("_n").alias("readings"), F.count(F.lit(1)).alias("hours_reporting"))
             .withColumn("coverage", F.col("hours_reporting") / F.lit(24.0)))
+
+
+def pollution_episodes(clean_aqi: DataFrame, above: float = 150.0) -> DataFrame:
+    """Per station, each unbroken run of UTC hours whose mean AQI is above ``above``.
+
+    An hour's number less its rank among the station's unhealthy hours is the same
+    for all hours of a run, which makes runs groups.
+    """
+    hour = F.date_trunc("hour", F.col("timestamp"))
+    hours = (clean_aqi.groupBy("station", hour.alias("_hour"))
+             .agg(F.sum("aqi").alias("_sum"), F.count("aqi").alias("_n"), F.max("aqi").alias("_peak"))
+             .where(F.col("_sum") / F.col("_n") > above))
+    rank = F.row_number().over(Window.partitionBy("station").orderBy("_hour"))
+    return (hours.withColumn("_run", F.unix_seconds("_hour") / 3600 - rank)
+            .groupBy("station", "_run")
+            .agg(hour_key(F.min("_hour")).alias("start_hour"), hour_key(F.max("_hour")).alias("end_hour"),
+                 F.count(F.lit(1)).alias("hours"), (F.sum("_sum") / F.sum("_n")).alias("avg_aqi"),
+                 F.max("_peak").alias("peak_aqi"))
+            .drop("_run"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from airshed.functions.parse import parse_iso_utc
 from airshed.operators import clean, forecast, profiles, quality, summaries
 from airshed.session import pin_utc
 from airshed.sources import raw
@@ -90,28 +91,19 @@ def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def station_summary_window(spark: SparkSession, root: str, start=None, end=None,
-                           max_clock_skew_hours: float | None = 1.0,
                            layout: str = "tables") -> DataFrame:
     """Station summary over readings with ``start <= timestamp < end`` (UTC).
 
     ``layout="landed"`` reads a landed AQI folder partitioned by event time
-    (``<root>/aqi/year=/month=/day=/hour=``) and lists only the hour folders
-    the window can touch.  For the flat table, a reading cannot land before
-    it was taken, beyond a clock skew between the poller and storage, so rows
-    landed before ``start - skew`` are skipped by a filter on ``landed_at``
-    that reaches the Parquet scan's row-group statistics; with
-    ``max_clock_skew_hours=None`` no such bound is assumed.  Without bounds
-    the window covers the whole history.
+    (``<root>/feed=aqi/year=/month=/day=/hour=``) and lists only the hour folders
+    the window can touch.  Readings count by their own time, whenever they
+    landed.  Without bounds the window covers the whole history.
     """
     pin_utc(spark)
     if layout == "landed":
         raw_rows = raw.read_raw(spark, root, "aqi", start=start, end=end)
     else:
         raw_rows = read_table(spark, root, "aqi_readings")
-        if start is not None and max_clock_skew_hours is not None:
-            skew = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(max_clock_skew_hours * 60)))
-            raw_rows = raw_rows.where(
-                F.col("landed_at") >= F.lit(start).cast("timestamp") - skew)
     rows = clean.clean_aqi(raw_rows)
     if start is not None:
         rows = rows.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
@@ -200,3 +192,15 @@ FRESHNESS_AS_OF = "2026-06-01 00:00:00"
 def feed_freshness(spark: SparkSession, root: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
     """Per feed and site, the newest reading and how long the site has been silent."""
     return quality.feed_freshness(_feeds(spark, root), as_of)
+
+
+def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, every unbroken stretch of hours with unhealthy air."""
+    return profiles.pollution_episodes(clean_aqi_readings(spark, root))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, how the rule forecast made before each hour matched that hour."""
+    traffic = clean_traffic_readings(spark, root)
+    return forecast.forecast_backtest(clean_aqi_readings(spark, root),
+                                      traffic.withColumn("timestamp", parse_iso_utc(F.col("timestamp"))))

@@ -13,27 +13,17 @@ from airshed.streaming.incremental import merge_hours
 DEFAULT_CUTOFF = "2026-05-25 00:00:00"
 
 
-def touched_hours_series(raw_aqi: DataFrame, cutoff,
-                         max_clock_skew_hours: float | None = 1.0) -> DataFrame:
+def touched_hours_series(raw_aqi: DataFrame, cutoff) -> DataFrame:
     """Full hourly values for every hour that received rows landed at or after ``cutoff``.
 
-    The touched hours come from the rows landed since the cutoff.  Their rows
-    can have landed at any time after the hour began (less a clock skew), so
-    the recomputation scans only rows landed after the earliest touched hour,
-    then keeps the rows of touched hours with a semi-join.  With
-    ``max_clock_skew_hours=None`` no landing-time bound is assumed.
+    The touched hours come from the rows landed since the cutoff.  A semi-join
+    keeps all rows of those hours, whenever they landed.
     """
     cutoff = F.lit(cutoff).cast("timestamp")
     kept = clean.clean_aqi(raw_aqi)
     hour = F.window("timestamp", "1 hour").start
     touched = kept.where(F.col("landed_at") >= cutoff).select(hour.alias("_hour")).distinct()
-    candidates = kept
-    if max_clock_skew_hours is not None:
-        earliest = touched.agg(F.min("_hour")).scalar()
-        skew = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(max_clock_skew_hours * 60)))
-        candidates = kept.where(F.col("landed_at") >= earliest - skew)
-    candidates = candidates.withColumn("_hour", hour)
-    rows = candidates.join(touched, "_hour", "left_semi").drop("_hour")
+    rows = kept.withColumn("_hour", hour).join(touched, "_hour", "left_semi").drop("_hour")
     return summaries.hourly_timeseries(rows, ordered=False)
 
 

@@ -193,3 +193,29 @@ def test_processed_tables_read_back(spark, sf0001, scratch_dir):
     for name in refresh.TABLE_ORDER:
         assert read_processed(spark, out, name).count() >= 1
     assert read_processed(spark, f"{scratch_dir}/none", "timeseries").count() == 0
+
+
+def test_messages_reach_the_processed_tables(spark, scratch_dir):
+    """Messages, made up for the test, pass through landing and refresh; a line break splits none."""
+    from airshed.plans.refresh import refresh
+    from airshed.session import pin_utc
+    from airshed.sources import messages, raw
+    from airshed.streaming import ingest
+    pin_utc(spark)
+    values = [b'{"station":"s","timestamp":"2026-04-01T12:10:00",\n"aqi":50,"humidity":40,"wind":3}',
+              b'{"station":"s","timestamp":"2026-04-01T12:20:00","aqi":100.0,"humidity":40,"wind":3}',
+              b'{"station":"s","timestamp":"2026-04-01T12:30:00","aqi":900} trailing',
+              b'{"station":"\xff","timestamp":"2026-04-01T12:40:00","aqi":900}', b"[1]"]
+    rows = spark.createDataFrame([("env-aqi-raw", bytearray(v)) for v in values], "topic string, value binary")
+    sent = rows.selectExpr("topic", "cast(null as binary) as key", "cast(value as string) as value_text")
+    messages.publish(sent.where("is_valid_utf8(value_text)"), f"{scratch_dir}/topics")
+    broken = rows.where("not is_valid_utf8(cast(value as string))").selectExpr(
+        "topic", "0 as partition", "9L as offset", "current_timestamp() as timestamp", "cast(null as binary) as key", "value")
+    broken.write.mode("append").parquet(f"{scratch_dir}/topics")
+    for _ in range(2):
+        stream = messages.read_feed_stream(spark, f"{scratch_dir}/topics")
+        ingest.ingest_feed_messages(stream, f"{scratch_dir}/landed", f"{scratch_dir}/ck")
+    assert raw.read_raw(spark, f"{scratch_dir}/landed", "aqi").count() == 2
+    refresh(spark, f"{scratch_dir}/landed", f"{scratch_dir}/out", layout="landed")
+    summary = spark.read.parquet(f"{scratch_dir}/out/station_summary").collect()
+    assert [(r.station, r.avg_aqi, r.total_records) for r in summary] == [("s", 75.0, 2)]
