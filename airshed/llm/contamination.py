@@ -247,7 +247,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
     A span goes if it is as long as a window; a document goes if spans cover more
     than ``limits.most_covered`` of its words.  Other texts stay as they are.
     """
-    return _scan(docs, benchmark, limits, lambda part, machine: _cut(part, machine, limits), docs.schema)
+    def cut(rows: DataFrame) -> DataFrame:
+        return _scan(rows, benchmark, limits, lambda part, machine: _cut(part, machine, limits), docs.schema)
+
+    clean = cut(docs)
+    if sum(1 for _ in _blocks(benchmark, limits.automaton_words)) > 1:
+        # A cut by one automaton can bring words together that another one knows.
+        clean = settle(clean)
+        while not contamination(clean, benchmark, limits).where(F.size("hits") > 0).isEmpty():
+            clean = settle(cut(clean))
+    return clean
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
