@@ -2,7 +2,7 @@
 
 Texts with equal shingle sets collapse into one class first, so a text copied a
 million times is compared once.  Classes that share a band of their signatures
-become candidates through the first and last class of the band in two orders,
+become candidates through the first and last class of the band in four orders,
 never as all pairs.  Links are confirmed on full shingle sets.
 """
 
@@ -20,6 +20,10 @@ from airshed.llm.components import components
 from airshed.llm.tables import read, settle, small_side
 
 
+#: Turns of a node's bits that order nodes by partition, by row, and by the low bits of either.
+ORDERS = (0, 40, 58, 28)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """When two texts count as near duplicates, and how finely candidates are searched.
@@ -86,7 +90,7 @@ def _renamed(df: DataFrame, end: str, *names: str) -> DataFrame:
 
 def _rotated(name: str, bits: int) -> Column:
     """Bits of a long moved round: another order of the same nodes, undone by the remaining turn."""
-    return F.shiftleft(name, bits).bitwiseOR(F.shiftrightunsigned(name, 64 - bits))
+    return F.shiftleft(name, bits).bitwiseOR(F.shiftrightunsigned(name, 64 - bits)) if bits else F.col(name)
 
 
 def _candidates(classes: DataFrame, how: Similarity) -> DataFrame:
@@ -95,12 +99,10 @@ def _candidates(classes: DataFrame, how: Similarity) -> DataFrame:
     size = 2 * how.band_slots
     members = (classes.select("node", "bands", band)
                .select("node", F.xxhash64("band", F.expr(f"substring(bands, band * {size} + 1, {size})")).alias("bucket")))
-    turned = _rotated("node", 40)
-    hubs = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                          F.min(turned).alias("turned_low"), F.max(turned).alias("turned_high"))
-            .where("low <> high")
-            .select("bucket", F.array_distinct(F.array("low", "high", _rotated("turned_low", 24),
-                                                       _rotated("turned_high", 24))).alias("hubs")))
+    ends = [f(_rotated("node", bits)).alias(f"{name}_{bits}") for bits in ORDERS for name, f in (("low", F.min), ("high", F.max))]
+    named = [_rotated(f"{name}_{bits}", -bits % 64) for bits in ORDERS for name in ("low", "high")]
+    hubs = (members.groupBy("bucket").agg(*ends, F.count("*").alias("n")).where("n > 1")
+            .select("bucket", F.array_distinct(F.array(*named)).alias("hubs")))
     pairs = (members.join(hubs, "bucket")
              .select("node", F.explode("hubs").alias("hub")).where("node <> hub")
              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
