@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from airshed.llm import shingles, words
@@ -73,15 +74,20 @@ def _sets(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[pa.Rec
 
 
 def _alike(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[pa.RecordBatch]:
-    """Keep candidate pairs whose signatures agree often enough."""
+    """Compare each node with the hubs of one band and keep the pairs whose signatures agree often enough."""
+    def signatures(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, how.slots)
+
     for batch in batches:
-        if batch.num_rows:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, how.slots)
-                           for c in ("signature_a", "signature_b"))
-            estimate = (left == right).mean(axis=1)
-            yield pa.RecordBatch.from_pydict({
-                "a": batch.column("a"), "b": batch.column("b"),
-                "estimate": pa.array(estimate)}).filter(pa.array(estimate >= how.least_estimate))
+        hubs = batch.column("hubs")
+        row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(hubs))
+        hub, hub_signature = hubs.flatten().flatten()
+        node, hub = batch.column("node").to_numpy()[row], hub.to_numpy()
+        estimate = (signatures(batch.column("signature"))[row] == signatures(hub_signature)).mean(axis=1)
+        kept = (estimate >= how.least_estimate) & (node != hub)
+        yield pa.RecordBatch.from_pydict({
+            "a": pa.array(np.minimum(node, hub)[kept]), "b": pa.array(np.maximum(node, hub)[kept]),
+            "estimate": pa.array(estimate[kept])})
 
 
 def _renamed(df: DataFrame, end: str, *names: str) -> DataFrame:
@@ -94,20 +100,23 @@ def _rotated(name: str, bits: int) -> Column:
 
 
 def _candidates(classes: DataFrame, how: Similarity) -> DataFrame:
-    """Pairs of classes that share a band and look alike by signature: a < b and the estimate."""
+    """Pairs of classes that share a band and look alike by signature: a < b and the estimate.
+
+    Signatures are fetched by node, once for each band that a node is in or is a
+    hub of, so a class with very many partners is no hot key.
+    """
     band = F.explode(F.sequence(F.lit(0), F.lit(how.bands - 1))).alias("band")
     size = 2 * how.band_slots
     members = (classes.select("node", "bands", band)
                .select("node", F.xxhash64("band", F.expr(f"substring(bands, band * {size} + 1, {size})")).alias("bucket")))
     ends = [f(_rotated("node", bits)).alias(f"{name}_{bits}") for bits in ORDERS for name, f in (("low", F.min), ("high", F.max))]
     named = [_rotated(f"{name}_{bits}", -bits % 64) for bits in ORDERS for name in ("low", "high")]
+    signatures = classes.select("node", "signature")
     hubs = (members.groupBy("bucket").agg(*ends, F.count("*").alias("n")).where("n > 1")
-            .select("bucket", F.array_distinct(F.array(*named)).alias("hubs")))
-    pairs = (members.join(hubs, "bucket")
-             .select("node", F.explode("hubs").alias("hub")).where("node <> hub")
-             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-    return (pairs.join(_renamed(classes, "a", "signature"), "a").join(_renamed(classes, "b", "signature"), "b")
-            .mapInArrow(lambda x: _alike(x, how), "a long, b long, estimate double"))
+            .select("bucket", F.explode(F.array_distinct(F.array(*named))).alias("node"))
+            .join(signatures, "node").groupBy("bucket").agg(F.collect_list(F.struct("node", "signature")).alias("hubs")))
+    return (members.join(hubs, "bucket").join(signatures, "node").select("node", "signature", "hubs")
+            .mapInArrow(lambda x: _alike(x, how), "a long, b long, estimate double").distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
