@@ -2,9 +2,10 @@
 
 The refresh job needs three AQI tables (station summary, forecast inputs and
 the hourly series) and two traffic results (corridor summary and city
-congestion).  Each feed is aggregated once into partial sums and counts per
-(station, hour) or per corridor, a table as small as the key set; the
-summaries are then re-aggregated from it.  Means come out as sum over count
+congestion), besides the weather and UV summaries.  Each feed is aggregated once
+into partial sums and counts per key, a table as small as the key set; the
+summaries are then re-aggregated from it.  Rollups of separate landings are
+combined with ``merged``.  Means come out as sum over count
 of the same values, so they equal the direct aggregates up to the order of
 floating-point additions.
 """
@@ -15,20 +16,30 @@ from pyspark.sql import DataFrame, functions as F
 
 from airshed.functions.bands import traffic_status
 from airshed.functions.parse import hour_key
+from airshed.operators.summaries import latest_description_key
 
 AQI_MEASURES = ["pm25", "temp", "humidity", "wind"]
+WEATHER_MEASURES = ["temp", "feels_like", "humidity", "wind_speed", "clouds", "rain_1h"]
+
+
+def _sums(measures: list[str]) -> list[F.Column]:
+    return [f(m).alias(f"{kind}_{m}") for m in measures for kind, f in (("s", F.sum), ("n", F.count))]
+
+
+def merged(rollups: DataFrame, *keys: str) -> DataFrame:
+    """One row per key from rollups of separate rows; the column prefix says how a column adds up."""
+    combine = {"s": F.sum, "n": F.sum, "max": F.max, "min": F.min, "latest": F.max}
+    return rollups.groupBy(*keys).agg(
+        *[combine[c.split("_")[0]](c).alias(c) for c in rollups.columns if c not in keys])
 
 
 def station_hour_rollup(clean_aqi: DataFrame) -> DataFrame:
     """Per station and UTC hour: row count, AQI sum/max/min, measure sums and counts,
     and the greatest (timestamp, lat, lon) for the latest coordinates."""
     hour = F.window("timestamp", "1 hour").start
-    sums = []
-    for m in AQI_MEASURES:
-        sums += [F.sum(m).alias(f"s_{m}"), F.count(m).alias(f"n_{m}")]
     return clean_aqi.groupBy("station", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("aqi").alias("s_aqi"),
-        F.max("aqi").alias("max_aqi"), F.min("aqi").alias("min_aqi"), *sums,
+        F.max("aqi").alias("max_aqi"), F.min("aqi").alias("min_aqi"), *_sums(AQI_MEASURES),
         F.max(F.struct("timestamp", "lat", "lon")).alias("latest"))
 
 
@@ -92,3 +103,26 @@ def city_congestion_from(rollup: DataFrame) -> DataFrame:
     """Mean over all rows of all corridors (not a mean of corridor means); 0 if none."""
     return rollup.agg(F.coalesce(F.try_divide(F.sum("s_congestion"), F.sum("n_congestion")),
                                  F.lit(0.0)).alias("avg_congestion"))
+
+
+def weather_rollup(clean_weather: DataFrame) -> DataFrame:
+    """Per station: row count, measure sums and counts, and the greatest key of the latest description."""
+    return clean_weather.groupBy("station").agg(
+        F.count(F.lit(1)).alias("n"), *_sums(WEATHER_MEASURES),
+        F.max(latest_description_key()).alias("latest"))
+
+
+def weather_summary_from(rollup: DataFrame) -> DataFrame:
+    return rollup.groupBy("station").agg(
+        *[_mean(m).alias("avg_rain" if m == "rain_1h" else f"avg_{m}") for m in WEATHER_MEASURES],
+        F.max("latest")["desc"].alias("weather_desc"), F.sum("n").alias("total_records"))
+
+
+def uv_rollup(clean_uv: DataFrame) -> DataFrame:
+    """One row: row count, UV and ozone sums and counts, and the highest daily maximum."""
+    return clean_uv.agg(F.count(F.lit(1)).alias("n"), *_sums(["uv", "ozone"]), F.max("uv_max").alias("max_uv"))
+
+
+def uv_summary_from(rollup: DataFrame) -> DataFrame:
+    return rollup.agg(_mean("uv").alias("avg_uv"), F.max("max_uv").alias("max_uv"),
+                      _mean("ozone").alias("avg_ozone"), F.sum("n").alias("total_records"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from airshed.operators import clean, forecast, rollups, summaries
+from airshed.operators import clean, forecast, rollups
 from airshed.plans import models
 from airshed.session import checkpoint_root, path_exists, pin_utc, work_dir
 from airshed.sources import raw, sinks
@@ -14,6 +14,13 @@ from airshed.sources.tables import read_optional, read_table
 OPTIONAL_FEEDS = ["weather", "traffic", "uv"]
 TABLE_ORDER = ["station_summary", "traffic_summary", "uv_summary", "weather_summary",
                "predictions", "timeseries"]
+# Per feed: how raw rows are cleaned, how they add up, and the keys of the sums.
+ROLLUPS = {
+    "aqi": (clean.clean_aqi, rollups.station_hour_rollup, ["station", "hour"]),
+    "weather": (clean.clean_weather, rollups.weather_rollup, ["station"]),
+    "traffic": (clean.clean_traffic, rollups.corridor_rollup, ["point"]),
+    "uv": (clean.clean_uv, rollups.uv_rollup, []),
+}
 
 
 def read_feeds(spark: SparkSession, root: str, layout: str = "tables"):
@@ -38,17 +45,15 @@ def read_feeds(spark: SparkSession, root: str, layout: str = "tables"):
     return feeds, present
 
 
-def processed_tables(feeds: dict[str, DataFrame], present: dict[str, bool],
-                     materialize=lambda df: df) -> dict[str, DataFrame]:
-    """The processed tables the feeds support (a missing optional feed adds none).
+def rollup(feed: str, rows: DataFrame) -> DataFrame:
+    """Clean a feed's raw rows and add them up per key."""
+    clean_rows, add_up, _ = ROLLUPS[feed]
+    return add_up(clean_rows(rows))
 
-    The AQI and traffic feeds are each scanned once into a small rollup
-    (per station and hour, per corridor); ``materialize`` (for example a
-    reliable checkpoint) is applied to the rollups before the tables are
-    derived from them.
-    """
-    aqi = materialize(rollups.station_hour_rollup(clean.clean_aqi(feeds["aqi"])))
-    traffic = materialize(rollups.corridor_rollup(clean.clean_traffic(feeds["traffic"])))
+
+def processed_tables(rolled: dict[str, DataFrame], present: dict[str, bool]) -> dict[str, DataFrame]:
+    """The processed tables that the feeds' rollups support (a missing optional feed adds none)."""
+    aqi, traffic = rolled["aqi"], rolled["traffic"]
     tables = {
         "station_summary": rollups.station_summary_from(aqi),
         "predictions": forecast.rule_forecast(rollups.forecast_inputs_from(aqi),
@@ -58,28 +63,15 @@ def processed_tables(feeds: dict[str, DataFrame], present: dict[str, bool],
     if present["traffic"]:
         tables["traffic_summary"] = rollups.traffic_summary_from(traffic)
     if present["uv"]:
-        tables["uv_summary"] = summaries.uv_summary(clean.clean_uv(feeds["uv"]))
+        tables["uv_summary"] = rollups.uv_summary_from(rolled["uv"])
     if present["weather"]:
-        tables["weather_summary"] = summaries.weather_summary(clean.clean_weather(feeds["weather"]))
+        tables["weather_summary"] = rollups.weather_summary_from(rolled["weather"])
     return tables
 
 
-def refresh(spark: SparkSession, root: str, out_root: str, layout: str = "tables",
-            fmt: str = "parquet") -> dict[str, int]:
-    """Recompute and overwrite the processed tables; return each written table's row count.
-
-    Every table is computed and checkpointed to the shared checkpoint folder
-    before any is written, so a read or compute error fails the job with
-    nothing written.  Tables of missing optional feeds are left untouched.
-    """
-    checkpoint_root(spark)
-    feeds, present = read_feeds(spark, root, layout)
-
-    def materialize(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
-
-    computed = {name: df.checkpoint(eager=True)
-                for name, df in processed_tables(feeds, present, materialize).items()}
+def write_processed(tables: dict[str, DataFrame], out_root: str, fmt: str = "parquet") -> dict[str, int]:
+    """Compute every table, then overwrite the stored ones; return each table's row count."""
+    computed = {name: df.checkpoint(eager=True) for name, df in tables.items()}
     counts = {}
     for name in TABLE_ORDER:
         if name in computed:
@@ -91,6 +83,21 @@ def refresh(spark: SparkSession, root: str, out_root: str, layout: str = "tables
     return counts
 
 
+def refresh(spark: SparkSession, root: str, out_root: str, layout: str = "tables",
+            fmt: str = "parquet") -> dict[str, int]:
+    """Recompute and overwrite the processed tables; return each written table's row count.
+
+    Each feed is scanned once, into a rollup.  Every table is computed and
+    checkpointed to the shared checkpoint folder before any is written, so a read
+    or compute error fails the job with nothing written.  Tables of missing
+    optional feeds are left untouched.
+    """
+    checkpoint_root(spark)
+    feeds, present = read_feeds(spark, root, layout)
+    rolled = {feed: rollup(feed, rows).checkpoint(eager=True) for feed, rows in feeds.items()}
+    return write_processed(processed_tables(rolled, present), out_root, fmt)
+
+
 def _order(name: str):
     if name == "station_summary":
         return [F.desc("avg_aqi"), F.asc("station")]

@@ -121,3 +121,11 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     full = T.StructType(schemas.PAYLOADS.fields[:1] + schemas.PAYLOADS.fields[2:]
                         + [T.StructField(c, T.StringType()) for c in CAPTURE_PARTITIONS])
     return spark.read.schema(full).parquet(path).select(*schemas.PAYLOADS.fieldNames())
+
+
+def read_raw_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the records of all feeds as they land under ``root``: every feed's columns, and ``feed``."""
+    fields = {f.name: f for feed in schemas.FEED_TABLES for f in feed_schema(feed).fields}
+    folders = [T.StructField(c, T.StringType()) for c in ["feed", *PARTITION_COLUMNS]]
+    return (spark.readStream.schema(T.StructType([*fields.values(), *folders])).format("json")
+            .option("timestampFormat", JSON_TIMESTAMP_FORMAT).load(root).drop(*PARTITION_COLUMNS))

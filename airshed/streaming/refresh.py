@@ -1,10 +1,9 @@
-"""Refresh on arrival: rerun the refresh cycle whenever new raw files land.
+"""Refresh on arrival: bring the processed tables up to date whenever new raw files land.
 
-A file stream over the landed AQI folder acts as the trigger.  Each
-micro-batch (at most one per trigger interval) reruns the whole-history
-refresh and scoring cycle, so the processed tables and the prediction
-history follow the raw feeds without a separate scheduler.  Batches with
-no new files do not run.
+A file stream over the landed feeds hands each cycle only the new records.  The
+cycle adds them up per key, stores these sums, and derives the processed tables
+from all stored sums, so its cost follows the new files and the number of keys,
+not the history.
 """
 
 from __future__ import annotations
@@ -13,7 +12,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from airshed.plans import refresh
+from airshed.operators import rollups
+from airshed.plans import models, refresh
+from airshed.session import checkpoint_root, path_exists, pin_utc
 from airshed.sources import raw
 from airshed.streaming.runner import start
 
@@ -22,29 +23,38 @@ def refresh_on_arrival(spark: SparkSession, landed_root: str, out_root: str, che
                        trigger: str = "5 minutes", score: bool = True,
                        history_path: str | None = None, metadata_path: str | None = None,
                        model_dir: str | None = None, history_root: str | None = None):
-    """Watch ``<landed_root>/feed=aqi`` and run a refresh cycle for each batch of new files.
+    """Watch the feeds under ``landed_root`` and run a refresh cycle for each batch of new files.
 
-    The cycle reads every landed feed under ``landed_root`` (whole history),
-    overwrites the processed tables under ``out_root`` and, with ``score``,
-    appends a scoring run stamped with the cycle's start time (UTC, to the
-    second).  ``history_root`` names the folder holding the ``sites`` and
-    ``aqi_history`` tables used for model features and training.
+    The cycle overwrites the processed tables under ``out_root`` and, with
+    ``score``, appends a scoring run stamped with the cycle's start time (UTC, to
+    the second).  It waits for the first AQI file.  ``history_root`` names the
+    folder holding the ``sites`` and ``aqi_history`` tables used for model
+    features and training.
+
+    The sums lie in the stream's checkpoint folder, one folder per feed and
+    batch.  A retried batch replaces its own, so no record counts twice; a new
+    checkpoint starts over from all landed files.
     """
-    watch = (spark.readStream.schema(raw.feed_schema("aqi")).format("json")
-             .option("timestampFormat", raw.JSON_TIMESTAMP_FORMAT)
-             .load(raw.feed_path(landed_root, "aqi"))
-             .select(F.lit(1).alias("arrived")))
+    checkpoint_root(spark)
+    pin_utc(spark)
+
+    def stored_sums(batch: DataFrame, batch_id: int, feed: str) -> DataFrame:
+        store = f"{checkpoint.rstrip('/')}/rollups/{feed}"
+        rows = batch.where(F.col("feed") == feed).select(*raw.feed_schema(feed).fieldNames())
+        refresh.rollup(feed, rows).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        keys = refresh.ROLLUPS[feed][2]
+        return rollups.merged(spark.read.parquet(store).drop("batch"), *keys).checkpoint()
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        rolled = {feed: stored_sums(batch, batch_id, feed) for feed in refresh.ROLLUPS}
+        present = {feed: path_exists(spark, raw.feed_path(landed_root, feed)) for feed in rolled}
+        if not present["aqi"]:
             return
-        refresh.refresh(spark, landed_root, out_root, layout="landed")
+        refresh.write_processed(refresh.processed_tables(rolled, present), out_root)
         if score:
-            from airshed.plans import models
             run_ts = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
             summary = spark.read.parquet(f"{out_root}/station_summary")
             models.score_stations_run(spark, history_root or landed_root, run_ts, model_dir,
                                       history_path, metadata_path, summary=summary)
 
-    writer = watch.writeStream.foreachBatch(cycle)
-    return start(writer, checkpoint, trigger)
+    return start(raw.read_raw_stream(spark, landed_root).writeStream.foreachBatch(cycle), checkpoint, trigger)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.plans import batch, incremental, refresh
 from airshed.sources import raw
+from airshed.sources.schemas import FEED_TABLES
 from airshed.sources.tables import read_table
 from airshed.streaming.incremental import read_series, write_series
 from airshed.operators import clean, summaries
@@ -149,3 +150,26 @@ def test_refresh_runs_when_data_arrives(spark, sf0001, scratch_dir):
     assert total == batch.clean_aqi_readings(spark, sf0001).count()
     runs = spark.read.parquet(f"{scratch_dir}/h").select("run_id").distinct().count()
     assert runs == 2
+
+
+def test_landings_add_up_to_a_full_refresh(spark, odd, scratch_dir):
+    """Three landings with late and repeated rows, the last batch retried, equal one recompute that reads all."""
+    from airshed.streaming.refresh import refresh_on_arrival
+    landed, out, ck = f"{scratch_dir}/landed", f"{scratch_dir}/processed", f"{scratch_dir}/ck"
+    for part in range(3):
+        for feed, table in FEED_TABLES.items():
+            days = read_table(spark, odd, table).where("timestamp is null or timestamp < '2026-03-05'")
+            rows = days.where(F.abs(F.hash("timestamp", "landed_at")) % 3 == part)
+            raw.land_raw(rows, raw.feed_path(landed, feed), granularity="day")
+        refresh_on_arrival(spark, landed, out, ck, trigger="available_now", score=False)
+    os.remove(f"{ck}/commits/2")
+    if os.path.exists(f"{ck}/commits/.2.crc"):
+        os.remove(f"{ck}/commits/.2.crc")
+    refresh_on_arrival(spark, landed, out, ck, trigger="available_now", score=False)
+    assert sorted(os.listdir(f"{ck}/rollups/aqi")) == ["batch=0", "batch=1", "batch=2"]
+    refresh.refresh(spark, landed, f"{scratch_dir}/full", layout="landed")
+    for table in refresh.TABLE_ORDER:
+        got, want = ([tuple(r) for r in spark.read.parquet(f"{root}/{table}").collect()]
+                     for root in (out, f"{scratch_dir}/full"))
+        ok, msg = same_rows(got, want)
+        assert ok and want, f"{table}: {msg}"
