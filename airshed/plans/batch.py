@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airshed.functions.parse import parse_iso_utc
-from airshed.operators import clean, forecast, profiles, quality, summaries
+from airshed.operators import clean, conditions, forecast, profiles, quality, summaries
 from airshed.session import pin_utc
 from airshed.sources import raw
 from airshed.sources.schemas import FEED_TABLES
@@ -204,3 +204,16 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     traffic = clean_traffic_readings(spark, root)
     return forecast.forecast_backtest(clean_aqi_readings(spark, root),
                                       traffic.withColumn("timestamp", parse_iso_utc(F.col("timestamp"))))
+
+
+def station_hour_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and hour, air quality with weather, nearby congestion and UV."""
+    return conditions.station_hour_conditions(
+        clean_aqi_readings(spark, root), clean_weather_readings(spark, root),
+        clean_traffic_readings(spark, root), clean_uv_readings(spark, root),
+        _raw(spark, root, "sites"))
+
+
+def aqi_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly hourly air quality moves with weather, traffic and UV."""
+    return conditions.aqi_drivers(station_hour_conditions(spark, root))
