@@ -97,9 +97,13 @@ def fit_and_save(spark: SparkSession, root: str, model_dir: str,
     checkpoint_root(spark)
     history = _history(spark, root)
     codes = features.station_codes(history).checkpoint(eager=True)
-    codes.coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/codes")
     rows = features.history_features(history, codes).checkpoint(eager=True)
-    train_rows, test_rows = forest.split(rows)
+    return _fit(spark, codes, *forest.split(rows), model_dir, params)
+
+
+def _fit(spark: SparkSession, codes: DataFrame, train_rows: DataFrame, test_rows: DataFrame,
+         model_dir: str, params: forest.ForestParams) -> PipelineModel:
+    codes.coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/codes")
     model = forest.train(train_rows, params)
     model.write().overwrite().save(f"{model_dir}/forest")
     metrics = forest.regression_metrics(forest.predict(model, test_rows))
@@ -127,9 +131,12 @@ def default_folder(spark: SparkSession, root: str, params: forest.ForestParams)
 
 def model_folder(spark: SparkSession, root: str, model_dir: str | None = None,
                  params: forest.ForestParams = forest.ForestParams()) -> str:
-    """A folder holding a model trained on ``root``'s history, training it if needed."""
+    """A folder holding a model trained on ``root``'s history, training it if needed.
+
+    Where ``model_dir`` is a folder of retrained models, it is the one chosen last.
+    """
     if model_dir is not None:
-        return model_dir
+        return _chosen(spark, model_dir) or model_dir
     folder = default_folder(spark, root, params)
     # Importances are written last.
     if not path_exists(spark, f"{folder}/importances/_SUCCESS"):
@@ -137,6 +144,14 @@ def model_folder(spark: SparkSession, root: str, model_dir: str | None = None,
     return folder
 
 
+def _chosen(spark: SparkSession, model_dir: str) -> str | None:
+    """The model that the last retraining under ``model_dir`` chose, if there was one."""
+    if not path_exists(spark, f"{model_dir}/serving"):
+        return None
+    choices = spark.read.schema("chosen_at timestamp, folder string").parquet(f"{model_dir}/serving")
+    return choices.agg(F.max_by("folder", "chosen_at")).first()[0]
+
+
 def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/forest")
 
@@ -225,3 +240,59 @@ def score_live_pollutants(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
     inputs = features.scoring_features(means, _lookup_for(spark, root, means, folder), run_ts)
     scored = forest.score(load_model(folder), inputs)
     return scored.select("station", *features.POLLUTANTS, "ml_predicted_aqi", "ml_category")
+
+
+def _fit_until(spark: SparkSession, history: DataFrame, until: str, test_from: str, folder: str,
+               params: forest.ForestParams) -> DataFrame:
+    """Fit on the labelled days before ``until``, then test the saved model on those from ``test_from``.
+
+    Returns one row: training_samples, test_samples, unseen_rows and mae.
+    """
+    labelled = history.where(F.col("max_index").isNotNull())
+    training = labelled.where(F.col("day") < F.lit(until).cast("date"))
+    codes = features.station_codes(training).checkpoint()
+    train_rows = features.history_features(training, codes).checkpoint()
+    later = labelled.where(F.col("day") >= F.lit(test_from).cast("date"))
+    test_rows = features.history_features(later, codes).checkpoint()
+    training_samples = train_rows.count()
+    if training_samples:
+        _fit(spark, codes, train_rows, test_rows, folder, params)
+        scored = forest.predict(load_model(folder), test_rows)
+    else:
+        scored = test_rows.withColumn("prediction", F.lit(None).cast("double"))
+    seen = codes.select(F.col("station_name").alias("seen_name"), F.lit(True).alias("seen"))
+    return (scored.join(seen, F.col("station_name").eqNullSafe(F.col("seen_name")), "left")
+            .agg(F.lit(training_samples).cast("long").alias("training_samples"),
+                 F.count(F.lit(1)).alias("test_samples"), F.count_if(F.col("seen").isNull()).alias("unseen_rows"),
+                 F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae")))
+
+
+def retrain_forest(spark: SparkSession, root: str, saved_until: str = "2024-01-01",
+                   retrain_until: str = "2025-01-01", model_dir: str | None = None,
+                   params: forest.ForestParams = forest.ForestParams()) -> DataFrame:
+    """Retrain on newer history, and serve the new model only if it predicts the following period better.
+
+    The ``saved`` model knows the days before ``saved_until``, the ``candidate`` those
+    before ``retrain_until``.  Both are tested on the days from then on.  Each keeps
+    the station codes of its own training rows.  The choice is appended to
+    ``<model_dir>/serving``; scoring jobs given this ``model_dir`` load the chosen model.
+    """
+    checkpoint_root(spark)
+    model_dir = model_dir or work_dir(spark, "retrained")
+    history = _history(spark, root)
+    run = work_dir(spark, "forests")
+    tested = None
+    for name, until in (("saved", saved_until), ("candidate", retrain_until)):
+        row = _fit_until(spark, history, until, retrain_until, f"{run}/{name}", params).select(
+            F.lit(name).alias("model"), "*")
+        tested = row if tested is None else tested.unionByName(row)
+    tested = tested.checkpoint()
+    errors = {r.model: r.mae for r in tested.collect()}
+    saved, candidate = errors["saved"], errors["candidate"]
+    better = candidate is not None and saved is not None and candidate < saved
+    serving = "candidate" if better else "saved"
+    # Without labelled days before the bound there is no saved model to serve.
+    if path_exists(spark, f"{run}/{serving}/forest"):
+        (spark.range(1).select(F.current_timestamp().alias("chosen_at"), F.lit(f"{run}/{serving}").alias("folder"))
+         .write.mode("append").parquet(f"{model_dir}/serving"))
+    return tested.withColumn("serving", F.col("model") == serving)

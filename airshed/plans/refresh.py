@@ -131,3 +131,24 @@ def scheduled_refresh(spark: SparkSession, root: str, run_ts=models.DEFAULT_RUN_
     rule = spark.read.parquet(f"{out_root}/predictions").select(
         "station", "predicted_aqi_next_hour", "prediction_category")
     return rule.join(scored.select("station", "ml_predicted_aqi", "ml_category"), "station")
+
+
+def station_outlook(spark: SparkSession, out_root: str) -> DataFrame:
+    """Air quality, forecast and weather of each station in the processed tables under ``out_root``.
+
+    A station of only one of the summaries has nulls for the other, and so do all
+    stations while there is no weather feed.
+    """
+    summary = spark.read.parquet(f"{out_root}/station_summary").select(
+        "station", "avg_aqi", "max_aqi", F.col("total_records").alias("aqi_records"))
+    rule = spark.read.parquet(f"{out_root}/predictions").select(
+        "station", "predicted_aqi_next_hour", "prediction_category")
+    air = summary.join(rule, "station", "left")
+    if path_exists(spark, f"{out_root}/weather_summary"):
+        weather = spark.read.parquet(f"{out_root}/weather_summary")
+    else:
+        weather = spark.createDataFrame([], "station string, avg_feels_like double, weather_desc string, total_records long")
+    weather = weather.select(F.col("station").alias("weather_station"), "avg_feels_like", "weather_desc",
+                             F.col("total_records").alias("weather_records"))
+    return (air.join(weather, F.col("station").eqNullSafe(F.col("weather_station")), "full")
+            .withColumn("station", F.coalesce("station", "weather_station")).drop("weather_station"))

@@ -143,3 +143,22 @@ def test_model_does_not_depend_on_shuffle_partitions(spark, sf0001, scratch_dir)
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
     assert models.default_folder(spark, sf0001, small) == models.default_folder(spark, sf0001, small)
+
+
+def test_retraining_serves_the_better_model(spark, sf0001, scratch_dir):
+    small = forest.ForestParams(num_trees=3, max_depth=4, partitions=2)
+    result = {r.model: r for r in models.retrain_forest(spark, sf0001, model_dir=scratch_dir, params=small).collect()}
+    saved, candidate = result["saved"], result["candidate"]
+    assert saved.training_samples < candidate.training_samples
+    assert saved.test_samples == candidate.test_samples > 0
+    assert candidate.serving == (candidate.mae < saved.mae) and saved.serving != candidate.serving
+    folder = models.model_folder(spark, sf0001, scratch_dir)
+    assert folder.endswith("candidate" if candidate.serving else "saved")
+    assert models.score_stations_run(spark, sf0001, model_dir=folder).count() > 0
+
+
+def test_retraining_without_newer_days_keeps_the_saved_model(spark, sf0001, scratch_dir):
+    small = forest.ForestParams(num_trees=2, max_depth=3, partitions=2)
+    rows = models.retrain_forest(spark, sf0001, "2024-01-01", "2099-01-01", scratch_dir, small).collect()
+    assert {(r.model, r.test_samples, r.mae, r.serving) for r in rows} == {("saved", 0, None, True),
+                                                                          ("candidate", 0, None, False)}
