@@ -2,8 +2,10 @@
 
 Texts with equal shingle sets collapse into one class first, so a text copied a
 million times is compared once.  Classes that share a band of their signatures
-become candidates through the first and last class of the band in four orders,
-never as all pairs.  Links are confirmed on full shingle sets.
+become candidates through the first and last class of the band in four orders.
+Links are confirmed on full shingle sets.  Where a band still holds classes of
+several components, those outside its largest component are then compared with
+all of its classes, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ from airshed.llm.tables import read, settle, small_side
 #: Turns of a node's bits that order nodes by partition, by row, and by the low bits of either.
 ORDERS = (0, 40, 58, 28)
 
+#: Shingles in one side of a block, where each class counts as at least CLASS_COST of them.
+BLOCK_SHINGLES = 1 << 20
+CLASS_COST = 1 << 10
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -90,6 +96,26 @@ def _alike(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[pa.Re
             "estimate": pa.array(estimate[kept])})
 
 
+def _joining(block: pa.Table, how: Similarity) -> pa.Table:
+    """Links that join components: each ``outside`` class of a block against all of its classes, on full sets."""
+    root, sets = block.column("root").to_numpy().copy(), block.column("shingles").combine_chunks()
+    size = pc.list_value_length(sets).to_numpy().astype(np.int64)
+    first = np.cumsum(size) - size
+    known, code = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    own, links = np.zeros(len(known), bool), []
+    for i in np.flatnonzero(block.column("outside").to_numpy()):
+        mine = code[first[i]:first[i] + size[i]]
+        own[mine] = True
+        shared = np.add.reduceat(own[code], first, dtype=np.int64)
+        own[mine] = False
+        linked = 100 * shared >= how.percent * (size + size[i] - shared)
+        for other in np.setdiff1d(root[linked], root[i]):
+            links.append((root[i], other))
+            root[root == other] = root[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+
 def _renamed(df: DataFrame, end: str, *names: str) -> DataFrame:
     return df.select(F.col("node").alias(end), *[F.col(n).alias(f"{n}_{end}") for n in names])
 
@@ -99,23 +125,31 @@ def _rotated(name: str, bits: int) -> Column:
     return F.shiftleft(name, bits).bitwiseOR(F.shiftrightunsigned(name, 64 - bits)) if bits else F.col(name)
 
 
-def _candidates(classes: DataFrame, how: Similarity) -> DataFrame:
+def _members(classes: DataFrame, how: Similarity) -> DataFrame:
+    """Each class once for each of its bands: node and bucket, the band's key."""
+    band = F.explode(F.sequence(F.lit(0), F.lit(how.bands - 1))).alias("band")
+    size = 2 * how.band_slots
+    return (classes.select("node", "bands", band)
+            .select("node", F.xxhash64("band", F.expr(f"substring(bands, band * {size} + 1, {size})")).alias("bucket")))
+
+
+def _shared_bands(classes: DataFrame, how: Similarity) -> DataFrame:
+    """Buckets of more than one class: their number ``n`` and the ends of each order."""
+    ends = [f(_rotated("node", bits)).alias(f"{name}_{bits}") for bits in ORDERS for name, f in (("low", F.min), ("high", F.max))]
+    return _members(classes, how).groupBy("bucket").agg(*ends, F.count("*").alias("n")).where("n > 1")
+
+
+def _candidates(classes: DataFrame, shared: DataFrame, how: Similarity) -> DataFrame:
     """Pairs of classes that share a band and look alike by signature: a < b and the estimate.
 
     Signatures are fetched by node, once for each band that a node is in or is a
     hub of, so a class with very many partners is no hot key.
     """
-    band = F.explode(F.sequence(F.lit(0), F.lit(how.bands - 1))).alias("band")
-    size = 2 * how.band_slots
-    members = (classes.select("node", "bands", band)
-               .select("node", F.xxhash64("band", F.expr(f"substring(bands, band * {size} + 1, {size})")).alias("bucket")))
-    ends = [f(_rotated("node", bits)).alias(f"{name}_{bits}") for bits in ORDERS for name, f in (("low", F.min), ("high", F.max))]
     named = [_rotated(f"{name}_{bits}", -bits % 64) for bits in ORDERS for name in ("low", "high")]
     signatures = classes.select("node", "signature")
-    hubs = (members.groupBy("bucket").agg(*ends, F.count("*").alias("n")).where("n > 1")
-            .select("bucket", F.explode(F.array_distinct(F.array(*named))).alias("node"))
+    hubs = (shared.select("bucket", F.explode(F.array_distinct(F.array(*named))).alias("node"))
             .join(signatures, "node").groupBy("bucket").agg(F.collect_list(F.struct("node", "signature")).alias("hubs")))
-    return (members.join(hubs, "bucket").join(signatures, "node").select("node", "signature", "hubs")
+    return (_members(classes, how).join(hubs, "bucket").join(signatures, "node").select("node", "signature", "hubs")
             .mapInArrow(lambda x: _alike(x, how), "a long, b long, estimate double").distinct())
 
 
@@ -135,26 +169,69 @@ def _rooted(pairs: DataFrame, roots: DataFrame) -> DataFrame:
             .where(root["a"] != root["b"]).select("a", "b"))
 
 
+def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame, how: Similarity) -> DataFrame:
+    """Shingle sets of some nodes, read again from one text of each class."""
+    wanted = small_side(settle(classes.join(nodes, "node", "left_semi")
+                               .select("node", F.col("first_id").alias("doc_id"), "set_key")))
+    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    return settle(texts.mapInArrow(lambda x: _sets(x, how), "doc_id long, set_key binary, shingles array<long>")
+                  .join(wanted, ["doc_id", "set_key"]).select("node", "shingles").dropDuplicates(["node"]))
+
+
+def _missed(docs: DataFrame, classes: DataFrame, shared: DataFrame, roots: DataFrame, how: Similarity) -> DataFrame:
+    """Links between components that share a band but were not joined through its hubs.
+
+    Two classes of different components are never both in the band's largest
+    one, so comparing the classes outside it with all classes covers every pair.
+    Up to three classes are all compared with the hubs already.
+    """
+    crowded = small_side(settle(shared.where("n > 3").select("bucket")))
+    cost = F.greatest("n_shingles", F.lit(CLASS_COST)).alias("cost")
+    members = settle(_members(classes, how).join(crowded, "bucket").join(roots, "node", "left")
+                     .join(classes.select("node", cost), "node")
+                     .select("node", "bucket", F.coalesce("root", "node").alias("root"), "cost"))
+    blocks = (members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("cost").alias("cost"))
+              .groupBy("bucket").agg(F.count("*").alias("roots"), F.sum("cost").alias("cost"),
+                                     F.max(F.struct("n", "cost", "root")).alias("largest"))
+              .where("roots > 1")
+              .select("bucket", F.col("largest.root").alias("largest"),
+                      F.ceil(F.col("cost") / BLOCK_SHINGLES).alias("n_all"),
+                      F.ceil((F.col("cost") - F.col("largest.cost")) / BLOCK_SHINGLES).alias("n_outside")))
+    open_ = settle(members.drop("cost").join(small_side(settle(blocks)), "bucket"))
+    sets = _full_sets(docs, classes, open_.select("node").distinct(), how)
+
+    def side(rows: DataFrame, outside: bool, own: str, other: str) -> DataFrame:
+        """Copies of one side's rows, one for each block of the other side."""
+        return rows.select("node", "root", "bucket", F.lit(outside).alias("outside"),
+                           F.pmod(F.xxhash64("node"), own).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    rows = side(open_.where("root <> largest"), True, "n_outside", "n_all").unionByName(side(open_, False, "n_all", "n_outside"))
+    return (rows.join(sets, "node").select("bucket", "n_all", "n_outside", "root", "outside", "shingles")
+            .groupBy("bucket", "n_all", "n_outside").applyInArrow(lambda block: _joining(block, how), "a long, b long"))
+
+
 def _links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
     """Components of classes: node and root.
 
     Each class is first tested against its most similar candidate.  What those
     links leave apart is then tested pair by pair, so no candidate goes untested
-    unless its ends are already in one component.
+    unless its ends are already in one component.  Last come the pairs that share
+    a band but were no candidates.
     """
-    pairs = settle(_candidates(classes, how))
+    shared = settle(_shared_bands(classes, how))
+    pairs = settle(_candidates(classes, shared, how))
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = small_side(settle(classes.join(ends, "node", "left_semi")
-                               .select("node", F.col("first_id").alias("doc_id"), "set_key")))
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = settle(texts.mapInArrow(lambda x: _sets(x, how), "doc_id long, set_key binary, shingles array<long>")
-                  .join(wanted, ["doc_id", "set_key"]).select("node", "shingles").dropDuplicates(["node"]))
+    sets = _full_sets(docs, classes, ends, how)
     best = (pairs.select("a", "b", "estimate", F.explode(F.array("a", "b")).alias("node"))
             .groupBy("node").agg(F.max(F.struct("estimate", "a", "b")).alias("best"))
             .select("best.a", "best.b").distinct())
     roots = components(_confirmed(best, sets, how))
     late = _confirmed(_rooted(pairs, roots), sets, how)
-    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(late))
+    known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = components(known.union(late))
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+                      .union(_missed(docs, classes, shared, roots, how)))
 
 
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
@@ -176,7 +253,7 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
         lambda x: _sketch(x, how),
         "doc_id long, n_shingles long, set_key binary, bands binary, signature binary"))
     classes = settle(sketches.where("n_shingles > 0").groupBy("set_key", "bands", "signature")
-                     .agg(F.min("doc_id").alias("first_id"))
+                     .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
                      .withColumn("node", F.monotonically_increasing_id()))
     roots = _links(docs, classes, how)
     named = (classes.select("node", "set_key", "first_id").join(roots, "node", "left")

@@ -62,6 +62,19 @@ def test_near_duplicates_equal_brute_force(spark, corpus):
     assert kept.count() == len({root(i) for i in range(len(corpus))}) and "shared" in kept.columns
 
 
+@pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 8 * near_duplicates.CLASS_COST])
+def test_pairs_far_from_the_hubs_of_a_crowded_band_are_linked(spark, monkeypatch, block_shingles):
+    """Thirty pairs of near copies share half of their text, so the one band holds many of them."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
+    draw = random.Random(6)
+    shared, rows = prose(draw, 400), []
+    for i in range(30):
+        own = prose(draw, 400)
+        rows += [(i, f"{shared} {own} one", "s"), (100 + i, f"{shared} {own} two", "s")]
+    found = near_duplicates.near_duplicates(documents(spark, rows), near_duplicates.Similarity(bands=1, band_slots=1))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 100 for i, _, _ in rows}
+
+
 @pytest.mark.parametrize("links_per_task", [1_000_000, 20])
 def test_components_with_one_and_many_tasks(spark, links_per_task):
     links = [(i, i + 1) for i in range(50)] + [(100, 90), (90, 95), (7, 7)]
