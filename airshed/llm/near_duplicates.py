@@ -62,6 +62,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[pa.R
             marks = shingles.prints(shingles.super_minhash(sets, how.slots))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"),
+                "row_key": part.column("row_key"),
                 "n_shingles": pa.array(np.diff(sets.first), pa.int64()),
                 "set_key": pa.array(shingles.set_keys(sets), pa.binary()),
                 "bands": pa.array([row.tobytes() for row in marks], pa.binary()),
@@ -73,7 +74,7 @@ def _sets(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[pa.Rec
         for part in words.slices(batch, "text"):
             sets = shingles.shingle_sets(part.column("text"), how.width)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"),
+                "row_key": part.column("row_key"),
                 "set_key": pa.array(shingles.set_keys(sets), pa.binary()),
                 "shingles": pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()),
                                                      pa.array(sets.values.view(np.int64)))})
@@ -172,10 +173,10 @@ def _rooted(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame, how: Similarity) -> DataFrame:
     """Shingle sets of some nodes, read again from one text of each class."""
     wanted = small_side(settle(classes.join(nodes, "node", "left_semi")
-                               .select("node", F.col("first_id").alias("doc_id"), "set_key")))
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return settle(texts.mapInArrow(lambda x: _sets(x, how), "doc_id long, set_key binary, shingles array<long>")
-                  .join(wanted, ["doc_id", "set_key"]).select("node", "shingles").dropDuplicates(["node"]))
+                               .select("node", F.col("first_row").alias("row_key"), "set_key")))
+    texts = docs.join(wanted.select("row_key").distinct(), "row_key", "left_semi")
+    return settle(texts.mapInArrow(lambda x: _sets(x, how), "row_key long, set_key binary, shingles array<long>")
+                  .join(wanted, ["row_key", "set_key"]).select("node", "shingles").dropDuplicates(["node"]))
 
 
 def _missed(docs: DataFrame, classes: DataFrame, shared: DataFrame, roots: DataFrame, how: Similarity) -> DataFrame:
@@ -234,6 +235,34 @@ def _links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
                       .union(_missed(docs, classes, shared, roots, how)))
 
 
+def _row_key() -> Column:
+    """Key of a row by id and text, also where the id is null."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def _grouped(docs: DataFrame, how: Similarity) -> DataFrame:
+    """The columns of ``near_duplicates`` and each row's key."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row_key().alias("row_key"))
+    sketches = settle(docs.mapInArrow(
+        lambda x: _sketch(x, how),
+        "doc_id long, row_key long, n_shingles long, set_key binary, bands binary, signature binary"))
+    classes = settle(sketches.where("n_shingles > 0").groupBy("set_key", "bands", "signature")
+                     .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("first_row"),
+                          F.first("n_shingles").alias("n_shingles"))
+                     .withColumn("node", F.monotonically_increasing_id()))
+    roots = _links(docs, classes, how)
+    named = (classes.select("node", "set_key", "first_id", "first_row").join(roots, "node", "left")
+             .withColumn("root", F.coalesce("root", "node")))
+    least = named.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min("first_row").alias("least_row"))
+    groups = named.join(least, "root").select("set_key", "component_id", "least_row")
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    chosen = F.col("doc_id").isNotNull() | (F.col("n_shingles") == 0) | (F.col("row_key") == F.col("least_row"))
+    return (sketches.select("doc_id", "row_key", "n_shingles", "set_key").join(groups, "set_key", "left")
+            .withColumn("component_id", component)
+            .select("row_key", "doc_id", "n_shingles", "component_id",
+                    (F.col("doc_id").eqNullSafe(F.col("component_id")) & chosen).alias("kept")))
+
+
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """Group near-duplicate documents: doc_id, n_shingles, component_id and kept.
 
@@ -245,33 +274,17 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
 
     Null and empty texts have no shingles and stay alone.  Repeated rows are
     equal texts and share a component.  Rows that share a doc_id but not a text
-    are separate.  An unlinked row without a doc_id has a null component and is
-    kept.  Other columns are ignored.
+    are separate.  A group in which no row has a doc_id has a null component, and
+    one of its texts is kept.  Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = settle(docs.mapInArrow(
-        lambda x: _sketch(x, how),
-        "doc_id long, n_shingles long, set_key binary, bands binary, signature binary"))
-    classes = settle(sketches.where("n_shingles > 0").groupBy("set_key", "bands", "signature")
-                     .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
-                     .withColumn("node", F.monotonically_increasing_id()))
-    roots = _links(docs, classes, how)
-    named = (classes.select("node", "set_key", "first_id").join(roots, "node", "left")
-             .withColumn("root", F.coalesce("root", "node")))
-    least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(least, "root").select("set_key", "component_id")
-    return (sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _grouped(docs, how).drop("row_key")
 
 
 def drop_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """Keep one document of each near-duplicate group, with all columns; of exact repeats of a row, one stays."""
-    kept = near_duplicates(docs, how).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    same_text = F.xxhash64("text")
-    return (docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")), "left_semi")
-            .withColumn("same_text", same_text).dropDuplicates(["doc_id", "same_text"]).drop("same_text"))
+    kept = _grouped(docs, how).where("kept").select(F.col("row_key").alias("kept_row")).distinct()
+    return (docs.withColumn("same_row", _row_key()).join(kept, F.col("same_row") == F.col("kept_row"), "left_semi")
+            .dropDuplicates(["doc_id", "same_row"]).drop("same_row"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -75,6 +75,17 @@ def test_pairs_far_from_the_hubs_of_a_crowded_band_are_linked(spark, monkeypatch
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 100 for i, _, _ in rows}
 
 
+def test_near_duplicates_without_ids(spark):
+    draw = random.Random(7)
+    first, second, third = (prose(draw, 80) for _ in range(3))
+    rows = [(None, first + " one", "s"), (None, first + " two", "s"), (None, second, "s"), (None, second, "s"),
+            (7, third + " one", "s"), (None, third + " two", "s")]
+    found = near_duplicates.near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0)] * 4 + [(0, 7), (7, 7)]
+    kept = [r.text for r in near_duplicates.drop_near_duplicates(documents(spark, rows)).collect()]
+    assert len(kept) == 3 and {second, third + " one"} < set(kept)
+
+
 @pytest.mark.parametrize("links_per_task", [1_000_000, 20])
 def test_components_with_one_and_many_tasks(spark, links_per_task):
     links = [(i, i + 1) for i in range(50)] + [(100, 90), (90, 95), (7, 7)]
