@@ -115,28 +115,54 @@ def _fit(one: pd.DataFrame, how: Mixture) -> pd.DataFrame:
     return one.assign(rounds=rounds, extra=extra)
 
 
+def _cut(counts: DataFrame, by: str) -> DataFrame:
+    """Where each group's running count reaches ``wanted``: the value there, and how many rows of it are still wanted."""
+    upto = F.sum("n").over(Window.partitionBy("group").orderBy(by))
+    return (counts.withColumn("before", upto - F.col("n")).where("before < wanted and wanted <= before + n")
+            .select(F.col("group").alias("cut_group"), F.col(by).alias(f"cut_{by}"), (F.col("wanted") - F.col("before")).alias("wanted")))
+
+
 def _choose(rows: DataFrame) -> DataFrame:
-    """Take the ``extra`` first of each source's ``n`` documents of a length, in draw order.
+    """Take the ``extra`` first of each group's ``n`` documents, in draw order.
 
-    A draw far below the expected cut is in, one far above is out.  Only the
-    documents near the cut, about the square root of a group, are ranked.
+    The cut is found from counts, first of ranges of draws, then of the draws in
+    the range that holds it.  Only documents that share the draw at the cut are
+    ranked.
     """
-    place = F.col("draw") / 2.0 ** 64 + 0.5
-    cut, margin = F.col("extra") / F.col("n"), 3 / F.sqrt("n")
-    partial = F.col("extra").between(F.lit(1), F.col("n") - 1)
-    rows = settle(rows.withColumn("side", F.when(F.col("extra") == 0, 1).when(~partial, -1)
-                                  .when(place < cut - margin, -1).when(place > cut + margin, 1).otherwise(0)))
-    group = ["source", "size"]
-    sure = (rows.where((F.col("side") == -1) & partial).groupBy(*group).agg(F.count("*").alias("sure"))
-            .withColumnsRenamed({"source": "of", "size": "length"}))
-    near = (rows.where("side = 0")
-            .withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("draw", "doc_id")))
-            .join(sure, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")), "left")
-            .withColumn("chosen", F.col("rank") <= F.col("extra") - F.coalesce("sure", F.lit(0))))
-    far = rows.where("side <> 0").withColumn("chosen", F.col("side") == -1)
+    rows = settle(rows.withColumn("range", F.shiftright("draw", 56)))
+    partial = rows.where("extra between 1 and n - 1")
+    ranges = small_side(settle(_cut(partial.groupBy("group", F.col("extra").alias("wanted"), "range").agg(F.count("*").alias("n")), "range")))
+    inside = partial.join(ranges, (F.col("group") == F.col("cut_group")) & (F.col("range") == F.col("cut_range")))
+    cuts = small_side(settle(_cut(inside.groupBy("group", "wanted", "draw").agg(F.count("*").alias("n")), "draw")))
+    placed = rows.join(cuts, F.col("group") == F.col("cut_group"), "left")
+    at_cut = F.coalesce(F.col("draw") == F.col("cut_draw"), F.lit(False))
+    clear = placed.where(~at_cut).withColumn("chosen", F.coalesce(F.col("draw") < F.col("cut_draw"), F.col("extra") > 0))
+    tied = (placed.where(at_cut).withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("doc_id")))
+            .withColumn("chosen", F.col("rank") <= F.col("wanted")))
     keep = ["doc_id", "source", "size", "source_size", "target",
-            (F.col("rounds") + F.col("chosen").cast("int")).alias("copies")]
-    return far.select(*keep).unionByName(near.select(*keep))
+            (F.col("rounds") + F.col("chosen").cast("int")).alias("copies"), "draw"]
+    return clear.select(*keep).unionByName(tied.select(*keep))
+
+
+def _draw(how: Mixture) -> Column:
+    """A seeded number for each document; only equal rows share one."""
+    return F.xxhash64(F.lit(how.seed), F.col("doc_id").cast("long"), "source", "text")
+
+
+def _mixed(docs: DataFrame, how: Mixture) -> DataFrame:
+    """The columns of ``mix`` and each document's draw."""
+    rows = settle(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", n_words().alias("size"),
+                              _draw(how).alias("draw")))
+    lengths = settle(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
+    sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+    shares = share_budget(sources, how).withColumnRenamed("source", "of")
+    plan = settle(lengths.join(shares, F.col("source").eqNullSafe(F.col("of"))).drop("of").groupBy("source")
+                  .applyInPandas(lambda one: _fit(one, how), "source string, size long, n long, source_size long, "
+                                 "target double, rounds int, extra long")
+                  .withColumn("group", F.monotonically_increasing_id())
+                  .withColumnsRenamed({"source": "of", "size": "length"}))
+    return _choose(rows.join(small_side(plan), F.col("source").eqNullSafe(F.col("of"))
+                             & (F.col("size") == F.col("length"))).drop("of", "length"))
 
 
 def mix(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
@@ -152,24 +178,24 @@ def mix(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
     separate documents.  An empty table gives an empty result; other columns are
     ignored.
     """
-    rows = settle(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", n_words().alias("size"))
-                  .withColumn("draw", F.xxhash64(F.lit(how.seed), "doc_id", "source")))
-    lengths = settle(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
-    sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
-    shares = share_budget(sources, how).withColumnRenamed("source", "of")
-    plan = settle(lengths.join(shares, F.col("source").eqNullSafe(F.col("of"))).drop("of").groupBy("source")
-                  .applyInPandas(lambda one: _fit(one, how), "source string, size long, n long, source_size long, "
-                                 "target double, rounds int, extra long")
-                  .withColumnsRenamed({"source": "of", "size": "length"}))
-    return _choose(rows.join(small_side(plan), F.col("source").eqNullSafe(F.col("of"))
-                             & (F.col("size") == F.col("length"))).drop("of", "length"))
+    return _mixed(docs, how).drop("draw")
 
 
 def mixed_documents(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
     """The documents that the mix takes, with all their columns and how often each is repeated (``copies``)."""
-    taken = (mix(docs, how).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"))
-             .agg(F.max("copies").alias("copies")))
-    return docs.drop("copies").join(taken, F.col("doc_id").cast("long").eqNullSafe(F.col("taken_id"))).drop("taken_id")
+    taken = settle(_mixed(docs, how).groupBy(F.col("draw").alias("taken_draw"))
+                   .agg(F.max("copies").alias("copies"), F.min("copies").alias("fewest"), F.sum("copies").alias("total"),
+                        F.count("*").alias("n")).where("copies > 0")
+                   .select("taken_draw", "copies", F.struct("fewest", F.expr("total - n * fewest").alias("more")).alias("mix_plan")))
+    drawn = docs.drop("copies").withColumn("mix_draw", _draw(how))
+    alike = drawn.join(taken.where("mix_plan.fewest = copies"), F.col("mix_draw") == F.col("taken_draw"))
+    place = F.row_number().over(Window.partitionBy("taken_draw").orderBy("taken_draw"))
+    # Equal rows of which only some are taken once more.
+    split = (drawn.join(small_side(taken.where("mix_plan.fewest < copies")), F.col("mix_draw") == F.col("taken_draw"))
+             .withColumn("copies", F.col("mix_plan.fewest") + (place <= F.col("mix_plan.more")).cast("int"))
+             .where("copies > 0"))
+    keep = [*drawn.drop("mix_draw").columns, "copies"]
+    return alike.select(*keep).unionByName(split.select(*keep))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

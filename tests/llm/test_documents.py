@@ -141,6 +141,14 @@ def test_mixture_meets_targets_and_repeats(spark, corpus):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixture_of_equal_lengths_without_ids(spark):
+    rows = [(None, f"word{i % 500} b c", "s") for i in range(1000)] + [(None, "same text here", "t")] * 1000
+    docs, how = documents(spark, rows), mixing.Mixture(weights=(1, 1))
+    for found in (mixing.mix(docs, how), mixing.mixed_documents(docs, how)):
+        taken = {r.source: r.copies for r in found.groupBy("source").sum("copies").withColumnRenamed("sum(copies)", "copies").collect()}
+        assert taken == {"s": 1500, "t": 1500}
+
+
 def test_knapsack_reaches_exact_sums():
     import numpy as np
     lengths, counts = np.array([3, 7, 11]), np.array([4, 2, 5])
