@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -128,6 +129,7 @@ def features(nodes: list[Node]) -> list[list[float]]:
             sums[up] += sums[i]
         below[up] = below[up] or below[i]
         children[up].append(i)
+    tags = [Counter(nodes[b].tag for b in c) for c in children]
     rows, side, main = [], [0] * n, [0] * n
     for i, x in enumerate(nodes):
         side_names, main_names = len(x.names & SIDE_NAMES), len(x.names & MAIN_NAMES)
@@ -139,7 +141,7 @@ def features(nodes: list[Node]) -> list[list[float]]:
         brothers = children[up] if i else [0]
         rows.append([
             x.depth, math.log1p(total[i]), links[i] / max(1, total[i]), math.log1p(own[i]), math.log1p(total[i] / size[i]),
-            (brothers[0] - i) / max(1, brothers[0] - brothers[-1]), sum(nodes[b].tag == x.tag for b in brothers) if len(brothers) < 50 else 50,
+            (brothers[0] - i) / max(1, brothers[0] - brothers[-1]), tags[up][x.tag] if i else 1,
             paragraph[i] / max(1, total[i]), kind, side_names, main_names, *above, x.tag in HEADINGS,
             ends[i] / max(1, total[i]) * 100, total[i] / max(1, total[0]), below[i], len(children[i])])
     return rows

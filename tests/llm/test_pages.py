@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from airshed.llm import chat, html_examples, main_text, top_k, url_filter, warc
+from airshed.llm import chat, html_examples, html_tree, main_text, top_k, url_filter, warc
 from airshed.llm.url_examples import URL_EXAMPLES
 
 
@@ -73,6 +73,12 @@ def test_url_rules_and_classifier(spark):
     assert [g[2:] for g in got[5:7]] == [(None, "block"), (None, "allow")] and got[7][:2] == got[8][:2] == ("", "")
 
 
+def test_alike_counts_siblings_of_one_tag_on_long_pages():
+    nodes = html_tree.Tree("<h1>title</h1>" + "<p>line</p>" * 60).nodes
+    place = html_tree.FEATURES.index("alike")
+    assert [(x.tag, row[place]) for x, row in zip(nodes, html_tree.features(nodes))] == [("page", 1), ("h1", 1)] + [("p", 60)] * 60
+
+
 def test_main_text_of_unseen_pages(spark):
     forest, wrong = main_text.train(spark), 0
     for html in html_examples.example_pages(200, seed=77):
