@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from airshed.llm.tables import read, settle, small_side
+from airshed.llm.tables import free_name, read, settle, small_side
 
 
 @dataclass(frozen=True)
@@ -182,20 +182,25 @@ def mix(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
-    """The documents that the mix takes, with all their columns and how often each is repeated (``copies``)."""
+    """The documents that the mix takes, with all their columns, and how often each is repeated.
+
+    The number is in ``copies``, or ``copies_`` where the documents have a column of
+    that name.
+    """
     taken = settle(_mixed(docs, how).groupBy(F.col("draw").alias("taken_draw"))
-                   .agg(F.max("copies").alias("copies"), F.min("copies").alias("fewest"), F.sum("copies").alias("total"),
-                        F.count("*").alias("n")).where("copies > 0")
-                   .select("taken_draw", "copies", F.struct("fewest", F.expr("total - n * fewest").alias("more")).alias("mix_plan")))
-    drawn = docs.drop("copies").withColumn("mix_draw", _draw(how))
-    alike = drawn.join(taken.where("mix_plan.fewest = copies"), F.col("mix_draw") == F.col("taken_draw"))
+                   .agg(F.max("copies").alias("most"), F.min("copies").alias("fewest"), F.sum("copies").alias("total"),
+                        F.count("*").alias("n")).where("most > 0")
+                   .select("taken_draw", "most", "fewest", F.expr("total - n * fewest").alias("more")))
+    # The document travels as one column, so its own column names meet no others.
+    drawn = docs.select(F.struct("*").alias("document"), _draw(how).alias("draw"))
+    alike = drawn.join(taken.where("fewest = most"), F.col("draw") == F.col("taken_draw")).withColumn("copies", F.col("most"))
     place = F.row_number().over(Window.partitionBy("taken_draw").orderBy("taken_draw"))
     # Equal rows of which only some are taken once more.
-    split = (drawn.join(small_side(taken.where("mix_plan.fewest < copies")), F.col("mix_draw") == F.col("taken_draw"))
-             .withColumn("copies", F.col("mix_plan.fewest") + (place <= F.col("mix_plan.more")).cast("int"))
+    split = (drawn.join(small_side(taken.where("fewest < most")), F.col("draw") == F.col("taken_draw"))
+             .withColumn("copies", F.col("fewest") + (place <= F.col("more")).cast("int"))
              .where("copies > 0"))
-    keep = [*drawn.drop("mix_draw").columns, "copies"]
-    return alike.select(*keep).unionByName(split.select(*keep))
+    return alike.select("document", "copies").unionByName(split.select("document", "copies")).select(
+        "document.*", F.col("copies").alias(free_name(docs, "copies")))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

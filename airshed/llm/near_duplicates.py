@@ -283,8 +283,10 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
 def drop_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """Keep one document of each near-duplicate group, with all columns; of exact repeats of a row, one stays."""
     kept = _grouped(docs, how).where("kept").select(F.col("row_key").alias("kept_row")).distinct()
-    return (docs.withColumn("same_row", _row_key()).join(kept, F.col("same_row") == F.col("kept_row"), "left_semi")
-            .dropDuplicates(["doc_id", "same_row"]).drop("same_row"))
+    # The document travels as one column, so its own column names meet no others.
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", _row_key().alias("row_key"))
+    return (rows.join(kept, F.col("row_key") == F.col("kept_row"), "left_semi")
+            .dropDuplicates(["doc_id", "row_key"]).select("document.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

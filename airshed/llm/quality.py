@@ -7,12 +7,12 @@ labels alone, weighs the passages, and the weighted encoding is scored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from airshed.llm import words
 from airshed.llm.labels import Fold, training_sample
@@ -156,12 +156,8 @@ def train(docs: DataFrame, labels: DataFrame, fold: Fold, how: QualityModel = Qu
                np.array([r["y"] for r in rows], float), how)
 
 
-def score(docs: DataFrame, net: AttentionNetwork, how: QualityModel = QualityModel()) -> DataFrame:
-    """Add ``quality``, from 0 to 1, to documents; only the text is looked at.
-
-    Null and empty texts are scored as one empty passage.  Repeated rows score
-    alike.  Other columns stay, and an earlier ``quality`` column is replaced.
-    """
+def quality_of(net: AttentionNetwork, how: QualityModel = QualityModel()) -> Callable[[str], Column]:
+    """A function from a text column to its quality, 0 to 1; null and empty texts count as one empty passage."""
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -169,20 +165,23 @@ def score(docs: DataFrame, net: AttentionNetwork, how: QualityModel = QualityMod
             found = [net.forward(*passages(part.column("text"), how.passage_words))["score"] for part in parts]
             yield pa.array(np.concatenate(found) if found else np.zeros(0), pa.float64())
 
-    return docs.withColumn("quality", scores("text"))
+    return scores
 
 
 FOLD = Fold(5, 0)
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, fold: Fold = FOLD, how: QualityModel = QualityModel()) -> DataFrame:
-    """Keep the documents that score at least the limit."""
-    return score(docs, train(docs, labels, fold, how), how).where(F.col("quality") >= how.good_from).select(*docs.columns)
+    """Keep the documents that score at least the limit, with all their columns unchanged.
+
+    Repeated rows are judged alike.
+    """
+    return docs.where(quality_of(train(docs, labels, fold, how), how)("text") >= how.good_from)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every row of the ``documents`` table."""
     docs, how = read(spark, root, "documents"), QualityModel()
-    return (score(docs.select("doc_id", "text"), train(docs, read(spark, root, "labels"), FOLD, how), how)
-            .select("doc_id", FOLD.holds().alias("held_out"), F.col("quality").alias("score"),
-                    (F.col("quality") >= how.good_from).cast("int").alias("predicted")))
+    score = quality_of(train(docs, read(spark, root, "labels"), FOLD, how), how)
+    return (docs.select("doc_id", FOLD.holds().alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= how.good_from).cast("int")))

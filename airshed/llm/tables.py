@@ -24,3 +24,11 @@ def settle(df: DataFrame) -> DataFrame:
 def small_side(keys: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow, settled side for broadcast if it has few rows; a larger one is joined by shuffle."""
     return F.broadcast(keys) if keys.limit(most_rows + 1).count() <= most_rows else keys
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores behind it the first that is no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -1,7 +1,7 @@
 """Toxicity scores from a lexicon that tolerates misspellings and knows quotation.
 
-The lexicon is a trie of insults, seeded with common ones and extended by words
-and word stems that labelled toxic documents have and clean ones lack.  A
+The lexicon is a trie of the words and word stems that labelled toxic documents
+have and clean ones lack.  A
 Levenshtein automaton runs over the trie, so one pass over a word finds every
 term within one edit.  The words around a match tell abuse from quotation.
 """
@@ -11,18 +11,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from airshed.llm.labels import Fold, training_sample
 from airshed.llm.tables import read
 
-#: Common English insults.
-SEED_TERMS = ("idiot", "moron", "stupid", "loser", "pathetic", "worthless", "scum", "trash", "clown", "disgusting",
-              "imbecile", "cretin", "dumbass", "scumbag", "bastard", "asshole")
 #: Words near a term that report it instead of using it.
 REPORTING = frozenset("said says called quote quoted word words term insult insults slur wrote comment".split())
 WORD = re.compile(r"[^\W\d_]+")
@@ -142,7 +139,6 @@ def learn(rows: Iterable[tuple[str, int]], how: ToxicityModel = ToxicityModel())
                 used[(word + END)[:k]] += n
     good = {stem for stem, n in stems.items() if used[stem] * 50 <= n}
     terms = {_narrowed(stem, stems) for stem in good if stem[:-1] not in good}
-    terms |= {term + END for term in SEED_TERMS if clean[term] * 2 <= len(before[term])}
     long_enough = {term: len(term.rstrip(END)) >= how.least_fuzzy for term in terms}
     trial = Lexicon(long_enough)
     near = [word for word in clean if trial.edits(word) == 1]
@@ -188,12 +184,8 @@ def train(docs: DataFrame, labels: DataFrame, fold: Fold, how: ToxicityModel = T
     return learn(((text, y) for text, y in sample.select("text", "y").toLocalIterator()), how)
 
 
-def score(docs: DataFrame, lexicon: Lexicon, how: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to documents; only the text is looked at.
-
-    Null and empty texts score 0.  Repeated rows score alike.  Other columns stay,
-    and an earlier ``toxicity`` column is replaced.
-    """
+def toxicity_of(lexicon: Lexicon, how: ToxicityModel = ToxicityModel()) -> Callable[[str], Column]:
+    """A function from a text column to its toxicity, 0 to 1; null and empty texts score 0."""
     terms = lexicon.terms
 
     @F.arrow_udf("double")
@@ -203,21 +195,23 @@ def score(docs: DataFrame, lexicon: Lexicon, how: ToxicityModel = ToxicityModel(
             known: dict[str, int | None] = {}
             yield pa.array([score_text(t, own, known, how) if t else 0.0 for t in texts.to_pylist()], pa.float64())
 
-    return docs.withColumn("toxicity", scores("text"))
+    return scores
 
 
 FOLD = Fold(4, 2)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, fold: Fold = FOLD, how: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Keep the documents that score below the limit."""
-    scored = score(docs, train(docs, labels, fold, how), how)
-    return scored.where(F.col("toxicity") < how.toxic_from).select(*docs.columns)
+    """Keep the documents that score below the limit, with all their columns unchanged.
+
+    Null and empty texts are kept, and repeated rows are judged alike.
+    """
+    return docs.where(toxicity_of(train(docs, labels, fold, how), how)("text") < how.toxic_from)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every row of the ``documents`` table."""
     docs, how = read(spark, root, "documents"), ToxicityModel()
-    return (score(docs.select("doc_id", "text"), train(docs, read(spark, root, "labels"), FOLD, how), how)
-            .select("doc_id", FOLD.holds().alias("held_out"), F.col("toxicity").alias("score"),
-                    (F.col("toxicity") >= how.toxic_from).cast("int").alias("predicted")))
+    score = toxicity_of(train(docs, read(spark, root, "labels"), FOLD, how), how)
+    return (docs.select("doc_id", FOLD.holds().alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= how.toxic_from).cast("int")))

@@ -1,30 +1,35 @@
 """A small labelled URL table for the URL classifier.
 
-The urls are invented; 1 marks sites for gambling, fake medicine, adult content,
-piracy, advertising trackers and scams.
+The urls are built from everyday vocabulary: topics of gambling, fake medicine,
+adult content, piracy, scams and advertising are unwanted, all others wanted.
+Both classes share the words around a topic, the hosts and the paths, so only
+the topic tells them apart.
 """
 
 _UNWANTED = (
-    "casino-win casino-royal best-casino online-casino casino-bonus free-bets bets-now sure-bets sports-betting bet-tips "
-    "cheap-pills pills-online diet-pills buy-viagra viagra-shop online-pharmacy-deals xxx-videos free-xxx porn-tube "
-    "adult-cams hot-singles sexy-chat warez-download free-warez crack-serials keygen-full torrent-movies free-movies-hd "
-    "payday-loans fast-loans quick-cash easy-money get-rich-now win-prizes lottery-winner free-iphone crypto-doubler "
-    "replica-watches fake-rolex slots-jackpot jackpot-city poker-stars-bonus spam-links click-bait-prizes "
-    "spam-mailer spam-network link-farm content-farm ads-server ads-network track-clicks tracking-pixel popup-ads adult-dating adult-x-videos x-rated"
+    "casino poker roulette blackjack jackpot lottery betting gambling slots bingo "
+    "viagra cialis pills steroids xanax painkillers "
+    "porn xxx sex nude erotic escort webcam-girls adult-chat "
+    "warez torrent keygen crack serials cracked-games "
+    "payday-loan easy-cash get-rich forex-profit replica-watches fake-passport prize-winner "
+    "popup-ads adserver click-tracker spam-mail"
 ).split()
 _WANTED = (
-    "gardening city-library museum-guide weather-station daily-news science-notes cooking-school open-lectures "
-    "history-archive river-walks bird-watching local-theatre university health-service public-transport recipes "
-    "physics-forum language-course travel-diary book-reviews music-teacher woodworking astronomy parliament "
-    "housing-advice farm-shop cycling-club software-manual photo-journal chess-club children-stories film-critic "
-    "thornton thatcher northern ontario tionesta erland wheaton anderson interior whitestone thesis theory therapist "
-    "those-other-things another-thread reading-list stationers nation tradition motionship edition fashion relationship "
-    "fellowship township thimble the-bible trouble noble-table timble shine-on thanet thermal thirsty"
+    "garden library museum weather news science cooking lecture history river bird theatre university health "
+    "transport recipe physics language travel book music wood astronomy parliament housing farm cycling software "
+    "photo chess children film teacher school hospital village mountain bridge station market kitchen painting "
+    "winter summer morning street church island forest bakery tailor carpenter engineer doctor lawyer orchestra "
+    "football tennis swimming sailing railway airport harbour castle garage furniture clothing shoes coffee tea "
+    "bread cheese wine fruit vegetable flower animal horse dog cat sheep fish insect tree grass stone metal glass "
+    "paper pencil letter number colour shape sound light water fire earth air thunder lightning rainbow "
+    "mathematics chemistry biology geography economy politics justice religion philosophy education research "
+    "nation tradition information education communication relation interest another together weather leather"
 ).split()
+_AROUND = ("{}", "my-{}", "{}-online", "best-{}", "{}-world", "the{}", "{}club", "free-{}", "{}-shop", "{}24", "new{}s", "{}-win")
 _HOSTS = ("{}.example.org", "www.{}.example.net", "blog.{}.example.org", "m.{}.example.com", "{}.example.net")
 _PATHS = ("/en/12", "/de/4711.html", "/fr/303/", "/es/87", "/")
 
-#: Each name under two hosts, so that neither subdomains nor paths tell the classes apart.
+#: Every topic among eight of the words around it.
 URL_EXAMPLES = [
-    (f"https://{_HOSTS[(i + k) % 5].format(name)}{_PATHS[(i + 2 * k) % 5]}", blocked)
-    for blocked, names in ((1, _UNWANTED), (0, _WANTED)) for i, name in enumerate(names) for k in (0, 1)]
+    (f"https://{_HOSTS[(i + k) % 5].format(_AROUND[(i + 5 * k) % 12].format(topic))}{_PATHS[(i + 2 * k) % 5]}", blocked)
+    for blocked, topics in ((1, _UNWANTED), (0, _WANTED)) for i, topic in enumerate(topics) for k in range(8)]

@@ -172,12 +172,16 @@ def test_quoted_terms_do_not_condemn_a_text():
     assert toxicity.score_text(abuse, lexicon, {}, how) >= how.toxic_from > toxicity.score_text(quote, lexicon, {}, how)
 
 
-@pytest.mark.parametrize("job, label", [(toxicity.document_toxicity, "toxic"), (quality.document_quality, "quality")])
-def test_classifiers_on_held_out_rows(spark, sf001, job, label):
+@pytest.mark.parametrize("job, label, least", [(toxicity.document_toxicity, "toxic", {0: 0.98, 1: 0.6}),
+                                               (quality.document_quality, "quality", {0: 0.8, 1: 0.98})])
+def test_classifiers_on_held_out_rows(spark, sf001, job, label, least):
+    """Share of rows judged right, for each class by itself."""
     scored = job(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = scored.where("held_out").join(labels, "doc_id").select("predicted", label).collect()
-    assert sum(r.predicted == r[label] for r in rows) / len(rows) > 0.9
+    for y, share in least.items():
+        own = [r.predicted == y for r in rows if r[label] == y]
+        assert sum(own) >= share * len(own) > 0
     assert scored.where("score is null or score < 0 or score > 1").count() == 0
 
 
@@ -185,5 +189,32 @@ def test_scores_of_odd_texts_without_labels(spark):
     docs = documents(spark, [(1, None, "s"), (2, "", "s"), (3, "fine words " * 20_000, "s"), (3, "x", None)])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.drop_toxic(docs, labels).count() == 4
-    net = quality.train(docs, labels, quality.FOLD)
-    assert quality.score(docs, net).where("quality between 0 and 1").count() == 4
+    judge = quality.quality_of(quality.train(docs, labels, quality.FOLD))
+    assert docs.where(judge("text").between(0, 1)).count() == 4
+    assert toxicity.drop_toxic(docs.limit(0), labels).count() == quality.drop_poor(docs.limit(0), labels).count() == 0
+
+
+def test_stages_return_input_columns_unchanged(spark):
+    """Extra columns named like those that the operators work with."""
+    names = ["toxicity", "quality", "score", "predicted", "same_row", "kept_row", "row_key", "document", "kept", "copies", "Mix_draw",
+             "mix_plan", "taken_draw", "draw", "most", "fewest", "more", "hits", "items", "node", "y", "a", "b"]
+    draw = random.Random(2)
+    docs = documents(spark, [(i, prose(draw, 90), "s") for i in range(6)])
+    docs = docs.drop("node", "shared").selectExpr("*", *(f"{i} + doc_id as {name}" for i, name in enumerate(names)))
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    want = sorted(docs.collect())
+    assert sorted(toxicity.drop_toxic(docs, labels).collect()) == want
+    assert sorted(near_duplicates.drop_near_duplicates(docs).collect()) == want
+    assert sorted(contamination.decontaminate(docs, benchmark).collect()) == want
+    poor = quality.drop_poor(docs, labels)
+    assert poor.columns == docs.columns and set(poor.collect()) <= set(want)
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == [*docs.columns, "copies_"] and set(mixed.drop("copies_").collect()) <= set(want)
+
+
+def test_sources_share_words_by_weight(spark):
+    """Three equal sources weigh 3, 1 and 2 and share 150 % of all words; the first is held at twice its size."""
+    docs = documents(spark, [(i, "one two three four", f"s{i % 3}") for i in range(300)])
+    targets = {r.source: r.target for r in mixing.mix(docs).collect()}
+    assert targets == pytest.approx({"s0": 800, "s1": 1000 / 3, "s2": 2000 / 3})

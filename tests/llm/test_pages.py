@@ -1,5 +1,6 @@
 """Page, chat and vector operators on small rows made up for the tests, odd ones included."""
 
+import base64
 import hashlib
 
 import pytest
@@ -20,7 +21,9 @@ def test_archives_round_trip(spark, scratch_dir):
     assert (rows[0].refers_to, rows[3].refers_to, rows[None].refers_to) == (1, 4, 1)
     for i in (1, 2, 4, 5):
         assert bytes(rows[i].payload) == (html[i] or "").encode()
-    assert rows[0].payload_bytes == 10 and rows[0].payload_digest == rows[1].payload_digest
+    for i in range(6):
+        payload = (html[i] or "").encode()
+        assert (rows[i].payload_bytes, rows[i].payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
     warc.write_archives(pages.limit(0), f"{scratch_dir}/none")
     assert warc.read_archives(spark, f"{scratch_dir}/none").count() == 0
 
@@ -73,6 +76,19 @@ def test_url_rules_and_classifier(spark):
     assert [g[2:] for g in got[5:7]] == [(None, "block"), (None, "allow")] and got[7][:2] == got[8][:2] == ("", "")
 
 
+def test_url_classifier_on_names_outside_its_table(spark):
+    """Invented names around topics; none stands in the table of examples."""
+    unwanted = ["mega-casinos", "pokerroom", "live-roulettes", "sexshops", "torrents-hub", "viagra-express", "pornstars", "gambling-tips"]
+    wanted = ["pottery-class", "beekeeping", "oldbooks", "harbourmaster", "volcanoes", "knitting-circle", "sourdough", "marathon-results"]
+    known = " ".join(url for url, _ in URL_EXAMPLES)
+    assert not any(name in known for name in unwanted + wanted)
+    pages = spark.createDataFrame([(i, f"https://{name}.example.org/en/7") for i, name in enumerate(unwanted + wanted)], "page_id long, url string")
+    model = url_filter.train(spark.createDataFrame(URL_EXAMPLES, "url string, blocked int"))
+    blocked = {r.page_id for r in url_filter.judge(pages, model).collect() if r.verdict == "block"}
+    assert len(blocked & set(range(8))) >= 7 and len(blocked - set(range(8))) <= 1
+    assert url_filter.judge(pages.limit(0), model).count() == 0
+
+
 def test_alike_counts_siblings_of_one_tag_on_long_pages():
     nodes = html_tree.Tree("<h1>title</h1>" + "<p>line</p>" * 60).nodes
     place = html_tree.FEATURES.index("alike")
