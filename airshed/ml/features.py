@@ -6,7 +6,9 @@ weekday (Monday 0), year, a dry-season flag and a station code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from airshed.session import checkpoint_root
 
 FEATURES = ["pm10", "so2", "co", "o3", "no2", "month", "dayofweek", "year", "is_dry_season",
             "stasiun_enc"]
@@ -35,15 +37,20 @@ def calendar_features(history: DataFrame) -> DataFrame:
 def station_codes(history: DataFrame) -> DataFrame:
     """Zero-based codes of distinct history station names in code-point order.
 
-    The distinct names are range-partitioned and sorted, then numbered with
-    ``zipWithIndex``, which counts each partition and offsets the next: the
-    numbering stays distributed however many names there are.
+    The distinct names are sorted over all partitions and numbered within each; the
+    names of earlier partitions are added from a count per partition.  So no task
+    holds all names.
     """
-    names = history.select("station_name").distinct().orderBy("station_name")
-    numbered = names.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    spark = history.sparkSession
-    return spark.createDataFrame(numbered, "station_name string, code long").select(
-        "station_name", F.col("code").cast("int").alias("code"))
+    checkpoint_root(history.sparkSession)
+    place = F.monotonically_increasing_id()   # partition in the upper bits, row in the lower 33
+    names = (history.select("station_name").distinct().orderBy("station_name")
+             .select("station_name", F.shiftright(place, 33).alias("_part"),
+                     place.bitwiseAND(F.lit((1 << 33) - 1)).alias("_row")).checkpoint(eager=True))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = names.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return names.join(parts, "_part").select(
+        "station_name", (F.col("_before") + F.col("_row")).cast("int").alias("code"))
 
 
 def history_features(history: DataFrame, codes: DataFrame) -> DataFrame:
@@ -81,23 +88,29 @@ def station_lookup(aqi_readings: DataFrame, sites: DataFrame, codes: DataFrame,
                         "lat", "lon")
 
 
-def proxy_inputs(summary: DataFrame) -> DataFrame:
-    """Stand-in pollutants from the station summary: PM2.5 as PM10, 1 % of AQI as ozone."""
+def proxy_inputs(summary: DataFrame, *keep: str) -> DataFrame:
+    """Stand-in pollutants from the station summary: PM2.5 as PM10, 1 % of AQI as ozone.
+
+    ``keep`` names further columns of the summary to carry along.
+    """
     zero = F.lit(0.0)
     return summary.select(
-        "station",
+        "station", *keep,
         F.coalesce(F.col("avg_pm25"), zero).alias("pm10"),
         zero.alias("so2"), zero.alias("co"),
         F.coalesce(F.col("avg_aqi") * O3_SHARE_OF_AQI, zero).alias("o3"),
         zero.alias("no2"))
 
 
-def scoring_features(inputs: DataFrame, lookup: DataFrame, run_ts) -> DataFrame:
-    """Per station: pollutant inputs, calendar of the run date and the alias code."""
+def scoring_features(inputs: DataFrame, lookup: DataFrame, run_ts, *keep: str) -> DataFrame:
+    """Per station: pollutant inputs, calendar of the run date and the alias code.
+
+    ``run_ts`` is one time or a column of ``inputs``; ``keep`` names columns to carry along.
+    """
     day = F.to_date(F.lit(run_ts).cast("timestamp"))
     calendar = [c.alias(n) for n, c in calendar_columns(day).items()]
     joined = inputs.join(lookup.select("station", "stasiun_enc"), "station", "left")
-    return joined.select("station", *POLLUTANTS, *calendar,
+    return joined.select("station", *keep, *POLLUTANTS, *calendar,
                          F.coalesce(F.col("stasiun_enc"), F.lit(0)).cast("int").alias(
                              "stasiun_enc"))
 

@@ -48,6 +48,27 @@ def station_hourly_series(clean_aqi: DataFrame) -> DataFrame:
                     "max_aqi", "min_aqi", "avg_pm25", "total_records"))
 
 
+def filled_hourly_series(clean_aqi: DataFrame, max_gap: int = 24) -> DataFrame:
+    """Per station, an hourly series of mean AQI whose gaps of up to ``max_gap`` hours are filled.
+
+    A filled hour lies on the straight line between the measured hours around its gap
+    and is marked ``filled``.  Longer gaps stay open as a whole.  Each measured hour
+    only looks at the station's next one, so the fill needs one sorted pass over the
+    hourly table.
+    """
+    hours = (clean_aqi.groupBy("station", F.date_trunc("hour", "timestamp").alias("_hour"))
+             .agg(F.avg("aqi").alias("_aqi")))
+    ahead = Window.partitionBy("station").orderBy("_hour")
+    steps = (F.unix_seconds(F.lead("_hour").over(ahead)) - F.unix_seconds("_hour")) / 3600
+    hours = hours.select("station", "_hour", "_aqi", steps.cast("int").alias("_steps"), F.lead("_aqi").over(ahead).alias("_next"))
+    last = F.when(F.col("_steps") <= max_gap + 1, F.col("_steps") - 1).otherwise(0)
+    filled = hours.withColumn("_step", F.explode(F.sequence(F.lit(0), F.coalesce(last, F.lit(0)))))
+    line = F.col("_aqi") + (F.col("_next") - F.col("_aqi")) * F.col("_step") / F.col("_steps")
+    return filled.select(
+        "station", hour_key(F.timestamp_seconds(F.unix_seconds("_hour") + F.col("_step") * 3600)).alias("hour_bucket"),
+        F.when(F.col("_step") == 0, F.col("_aqi")).otherwise(line).alias("avg_aqi"), (F.col("_step") > 0).alias("filled"))
+
+
 def daily_station_peaks(clean_aqi_with_pm10: DataFrame) -> DataFrame:
     """Per station and local day: peak and mean AQI, peak PM2.5 and PM10, count."""
     local_date = F.to_date(local_time(F.col("timestamp")))

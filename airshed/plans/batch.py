@@ -127,6 +127,11 @@ def station_hourly_series(spark: SparkSession, root: str) -> DataFrame:
     return profiles.station_hourly_series(clean_aqi_readings(spark, root))
 
 
+def filled_hourly_series(spark: SparkSession, root: str, max_gap: int = 24) -> DataFrame:
+    """Per station, an hourly AQI series with short gaps filled and marked."""
+    return profiles.filled_hourly_series(clean_aqi_readings(spark, root), max_gap)
+
+
 def daily_station_peaks(spark: SparkSession, root: str) -> DataFrame:
     """Per station and local day: peaks and means shaped like the training history."""
     rows = clean.clean_aqi(_raw(spark, root, "aqi_readings"), extra_columns=["pm10"])

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airshed.ml import baseline, features, forest
-from airshed.operators import clean
+from airshed.operators import clean, replay
 from airshed.plans import batch
 from airshed.session import checkpoint_root, path_exists, pin_utc, work_dir
 from airshed.sources import sinks
@@ -119,22 +119,19 @@ def _fit(spark: SparkSession, codes: DataFrame, train_rows: DataFrame, test_rows
 def default_folder(spark: SparkSession, root: str, params: forest.ForestParams) -> str:
     """The shared folder for the model of this history and these parameters.
 
-    Its name is a digest of both, so every process finds the same model, and a changed
-    history gets a new one.
+    Its name is a digest of the parameters and of the history's files (path, size and
+    time), so every process finds the same model, and a changed history gets a new
+    one.  No column of the history is read.
     """
-    history = _history(spark, root)
-    rows, digest = history.agg(F.count(F.lit(1)),
-                               F.sum(F.xxhash64(*history.columns).cast("decimal(38,0)"))).first()
-    name = hashlib.sha256(f"{rows} {digest} {params}".encode()).hexdigest()[:24]
+    files = _history(spark, root).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    name = hashlib.sha256(f"{digest} {params}".encode()).hexdigest()[:24]
     return f"{checkpoint_root(spark).rstrip('/')}/airshed/models/{name}"
 
 
 def model_folder(spark: SparkSession, root: str, model_dir: str | None = None,
                  params: forest.ForestParams = forest.ForestParams()) -> str:
-    """A folder holding a model trained on ``root``'s history, training it if needed.
-
-    Where ``model_dir`` is a folder of retrained models, it is the one chosen last.
-    """
+    """A folder holding a model trained on ``root``'s history, training it if needed."""
     if model_dir is not None:
         return _chosen(spark, model_dir) or model_dir
     folder = default_folder(spark, root, params)
@@ -144,22 +141,39 @@ def model_folder(spark: SparkSession, root: str, model_dir: str | None = None,
     return folder
 
 
+def serving_folder(spark: SparkSession, root: str, model_dir: str | None = None) -> str:
+    """The folder of the model that scoring uses: the one that was trained or chosen last.
+
+    Where there is none yet, a model is trained on ``root``'s history.
+    """
+    chosen = _chosen(spark, model_dir or default_folder(spark, root, forest.ForestParams()))
+    return chosen or model_folder(spark, root, model_dir)
+
+
 def _chosen(spark: SparkSession, model_dir: str) -> str | None:
-    """The model that the last retraining under ``model_dir`` chose, if there was one."""
+    """The model that the last training or retraining under ``model_dir`` chose, if there was one."""
     if not path_exists(spark, f"{model_dir}/serving"):
         return None
     choices = spark.read.schema("chosen_at timestamp, folder string").parquet(f"{model_dir}/serving")
     return choices.agg(F.max_by("folder", "chosen_at")).first()[0]
 
 
+def _serve(spark: SparkSession, model_dir: str, folder: str) -> None:
+    """Let scoring jobs given ``model_dir`` use the model in ``folder`` from now on."""
+    (spark.range(1).select(F.current_timestamp().alias("chosen_at"), F.lit(folder).alias("folder"))
+     .write.mode("append").parquet(f"{model_dir}/serving"))
+
+
 def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/forest")
 
 
 def train_aqi_forest(spark: SparkSession, root: str, model_dir: str | None = None,
                      params: forest.ForestParams = forest.ForestParams()) -> DataFrame:
-    """Fit the forest with a fixed seed, save it and return its test-set predictions."""
-    model = fit_and_save(spark, root, model_dir or default_folder(spark, root, params), params)
+    """Fit the forest with a fixed seed, save it for scoring and return its test-set predictions."""
+    folder = model_dir or default_folder(spark, root, params)
+    model = fit_and_save(spark, root, folder, params)
+    _serve(spark, folder, folder)
     _, test_rows = _split(spark, root)
     return forest.predict(model, test_rows).select("day", "station_name", "label", "prediction")
 
@@ -212,7 +226,7 @@ def score_stations_run(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
     appended to the prediction history under its run id (a retry replaces
     the same run); nothing is written for an empty summary.
     """
-    folder = model_folder(spark, root, model_dir)
+    folder = serving_folder(spark, root, model_dir)
     summary = _once(batch.station_summary(spark, root)) if summary is None else summary
     # One row per station: checkpointed once, then tested, appended and returned
     # without recomputing the summary from the readings.
@@ -233,7 +247,7 @@ def score_stations_run(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
 def score_live_pollutants(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
                           model_dir: str | None = None) -> DataFrame:
     """Score each station on its real mean pollutant readings."""
-    folder = model_folder(spark, root, model_dir)
+    folder = serving_folder(spark, root, model_dir)
     rows = clean.clean_aqi(read_table(spark, root, "aqi_readings"),
                            extra_columns=["pm10", "so2", "co", "o3", "no2"])
     means = _once(features.live_pollutant_inputs(rows))
@@ -242,6 +256,34 @@ def score_live_pollutants(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
     return scored.select("station", *features.POLLUTANTS, "ml_predicted_aqi", "ml_category")
 
 
+def backfill_predictions(spark: SparkSession, root: str, model_dir: str | None = None,
+                         out_path: str | None = None) -> DataFrame:
+    """Replay every logged scoring run with one saved forest, on the readings landed by then.
+
+    Returns run_id, station, current_aqi, ml_predicted_aqi, ml_category and
+    logged_prediction, what the log has for that run and station.  Run ids that are no
+    time are left out.  The replayed runs are stored under ``out_path`` by run id,
+    apart from the log; replaying again replaces them.
+    """
+    folder = model_folder(spark, root, model_dir)
+    log = read_table(spark, root, "prediction_log")
+    run_ts = F.when(F.col("run_id").rlike("^[0-9]{8}_[0-9]{6}$"), F.try_to_timestamp("run_id", F.lit(sinks.RUN_ID_FORMAT)))
+    runs = _once(log.select("run_id").distinct().select("run_id", run_ts.alias("time")).where("time is not null"))
+    readings = clean.clean_aqi(read_table(spark, root, "aqi_readings"))
+    known = _once(replay.station_means_at(readings, runs))
+    lookup = _lookup_for(spark, root, known.select("station").distinct(), folder)
+    inputs = features.scoring_features(features.proxy_inputs(known, "time", "avg_aqi"), lookup, F.col("time"), "time", "avg_aqi")
+    logged = log.groupBy("run_id", "station").agg(F.max("ml_predicted_aqi").alias("logged_prediction"))
+    replayed = (forest.score(load_model(folder), inputs).join(runs, "time")
+                .select("run_id", "station", F.bround("avg_aqi", 2).alias("current_aqi"), "ml_predicted_aqi", "ml_category")
+                .join(logged, ["run_id", "station"], "left"))
+    out_path = out_path or f"{work_dir(spark, 'replayed')}/runs"
+    (replayed.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(out_path))
+    columns = [f"{c} {t}" for c, t in replayed.dtypes]
+    return spark.read.schema(", ".join(columns)).parquet(out_path).select(*replayed.columns)
+
+
 def _fit_until(spark: SparkSession, history: DataFrame, until: str, test_from: str, folder: str,
                params: forest.ForestParams) -> DataFrame:
     """Fit on the labelled days before ``until``, then test the saved model on those from ``test_from``.
@@ -275,10 +317,11 @@ def retrain_forest(spark: SparkSession, root: str, saved_until: str = "2024-01-0
     The ``saved`` model knows the days before ``saved_until``, the ``candidate`` those
     before ``retrain_until``.  Both are tested on the days from then on.  Each keeps
     the station codes of its own training rows.  The choice is appended to
-    ``<model_dir>/serving``; scoring jobs given this ``model_dir`` load the chosen model.
+    ``<model_dir>/serving``, by default beside the model trained on this history.
+    Scoring jobs given the same ``model_dir``, or none, load the chosen model.
     """
     checkpoint_root(spark)
-    model_dir = model_dir or work_dir(spark, "retrained")
+    model_dir = model_dir or default_folder(spark, root, forest.ForestParams())
     history = _history(spark, root)
     run = work_dir(spark, "forests")
     tested = None
@@ -293,6 +336,5 @@ def retrain_forest(spark: SparkSession, root: str, saved_until: str = "2024-01-0
     serving = "candidate" if better else "saved"
     # Without labelled days before the bound there is no saved model to serve.
     if path_exists(spark, f"{run}/{serving}/forest"):
-        (spark.range(1).select(F.current_timestamp().alias("chosen_at"), F.lit(f"{run}/{serving}").alias("folder"))
-         .write.mode("append").parquet(f"{model_dir}/serving"))
+        _serve(spark, model_dir, f"{run}/{serving}")
     return tested.withColumn("serving", F.col("model") == serving)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from airshed.session import path_exists
 from airshed.sources import schemas
 
 TOPICS = {"aqi": "env-aqi-raw", "weather": "env-weather-raw", "traffic": "env-traffic-raw",
@@ -37,13 +38,21 @@ def encode(records: DataFrame, topic: str) -> DataFrame:
 
 def publish(messages: DataFrame, path: str | None = None,
             kafka_bootstrap: str | None = None) -> None:
-    """Send messages (``topic``, ``key``, ``value_text``) to Kafka or to a topic folder."""
+    """Send messages (``topic``, ``key``, ``value_text``) to Kafka or to a topic folder.
+
+    In a folder, offsets go on after the greatest one there; only one job at a time may
+    publish to it.
+    """
     out = messages.select("topic", "key", F.encode("value_text", "UTF-8").alias("value"))
     if kafka_bootstrap:
         (out.write.format("kafka").option("kafka.bootstrap.servers", kafka_bootstrap).save())
     elif path:
+        spark = messages.sparkSession
+        sent = (spark.read.schema(schemas.FEED_MESSAGES).parquet(path).agg(F.max("offset")).first()[0]
+                if path_exists(spark, path) else None)
+        first = 0 if sent is None else sent + 1
         (out.select("topic", F.lit(0).alias("partition"),
-                    F.monotonically_increasing_id().alias("offset"),
+                    (F.monotonically_increasing_id() + first).alias("offset"),
                     F.current_timestamp().alias("timestamp"), "key", "value")
          .write.mode("append").parquet(path))
     else:

@@ -27,19 +27,24 @@ def landed_records(stream: DataFrame) -> DataFrame:
 
 
 def ingest_feed_messages(stream: DataFrame, landed_root: str, checkpoint: str,
-                         trigger: str = "available_now", max_records_per_file: int = 0):
+                         trigger: str = "available_now", max_records_per_file: int = 0,
+                         group_hours: bool = False):
     """Append each feed's records as JSON lines under ``feed=/year=/month=/day=/hour=``.
 
     The file sink with a checkpoint commits each batch exactly once: after a
     restart, messages are neither lost nor landed twice.  Repeated message
     values are landed every time; nothing is deduplicated.
 
-    Records are grouped by feed and hour before the write, so an hour gets
-    ``HOUR_SPLITS`` files a batch at most, and a hot hour is still written by
-    more than one task.
+    A topic is read in the order in which the broker got it, so each task holds few
+    hours and writes few files without a shuffle.  For a source in no such order,
+    ``group_hours`` first groups the records by feed and hour: an hour then gets
+    ``HOUR_SPLITS`` files a batch at most, and a hot hour is still written by more
+    than one task.
     """
-    split = F.pmod(F.xxhash64("value"), F.lit(HOUR_SPLITS))
-    rows = landed_records(stream).repartition("feed", *raw.PARTITION_COLUMNS, split)
+    rows = landed_records(stream)
+    if group_hours:
+        split = F.pmod(F.xxhash64("value"), F.lit(HOUR_SPLITS))
+        rows = rows.repartition("feed", *raw.PARTITION_COLUMNS, split)
     writer = (rows.writeStream.format("text").outputMode("append")
               .partitionBy("feed", *raw.PARTITION_COLUMNS))
     if max_records_per_file:

@@ -1,9 +1,9 @@
 """Refresh on arrival: bring the processed tables up to date whenever new raw files land.
 
 A file stream over the landed feeds hands each cycle only the new records.  The
-cycle adds them up per key, stores these sums, and derives the processed tables
-from all stored sums, so its cost follows the new files and the number of keys,
-not the history.
+cycle adds them to the sums per key that the cycle before stored, and derives the
+processed tables from the result.  Its cost follows the new files and the number
+of keys, not the number of readings or of earlier cycles.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ def refresh_on_arrival(spark: SparkSession, landed_root: str, out_root: str, che
     folder holding the ``sites`` and ``aqi_history`` tables used for model
     features and training.
 
-    The sums lie in the stream's checkpoint folder, one folder per feed and
-    batch.  A retried batch replaces its own, so no record counts twice; a new
-    checkpoint starts over from all landed files.
+    The sums lie in the stream's checkpoint folder, in two folders per feed that take
+    turns.  A batch reads the one that the batch before wrote and replaces the other,
+    so a retried batch counts no record twice; a new checkpoint starts over from all
+    landed files.
     """
     checkpoint_root(spark)
     pin_utc(spark)
@@ -41,9 +42,12 @@ def refresh_on_arrival(spark: SparkSession, landed_root: str, out_root: str, che
     def stored_sums(batch: DataFrame, batch_id: int, feed: str) -> DataFrame:
         store = f"{checkpoint.rstrip('/')}/rollups/{feed}"
         rows = batch.where(F.col("feed") == feed).select(*raw.feed_schema(feed).fieldNames())
-        refresh.rollup(feed, rows).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        keys = refresh.ROLLUPS[feed][2]
-        return rollups.merged(spark.read.parquet(store).drop("batch"), *keys).checkpoint()
+        sums = refresh.rollup(feed, rows)
+        if batch_id:
+            earlier = spark.read.parquet(f"{store}/{(batch_id - 1) % 2}")
+            sums = rollups.merged(earlier.unionByName(sums), *refresh.ROLLUPS[feed][2])
+        sums.write.mode("overwrite").parquet(f"{store}/{batch_id % 2}")
+        return spark.read.parquet(f"{store}/{batch_id % 2}")
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         rolled = {feed: stored_sums(batch, batch_id, feed) for feed in refresh.ROLLUPS}

@@ -166,7 +166,7 @@ def test_landings_add_up_to_a_full_refresh(spark, odd, scratch_dir):
     if os.path.exists(f"{ck}/commits/.2.crc"):
         os.remove(f"{ck}/commits/.2.crc")
     refresh_on_arrival(spark, landed, out, ck, trigger="available_now", score=False)
-    assert sorted(os.listdir(f"{ck}/rollups/aqi")) == ["batch=0", "batch=1", "batch=2"]
+    assert sorted(os.listdir(f"{ck}/rollups/aqi")) == ["0", "1"]
     refresh.refresh(spark, landed, f"{scratch_dir}/full", layout="landed")
     for table in refresh.TABLE_ORDER:
         got, want = ([tuple(r) for r in spark.read.parquet(f"{root}/{table}").collect()]
