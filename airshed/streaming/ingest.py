@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from airshed.operators import normalize
 from airshed.sources import messages, raw
@@ -12,16 +12,18 @@ HOUR_SPLITS = 2
 FEED_OF_TOPIC = {topic: feed for feed, topic in messages.TOPICS.items()}
 
 
+def feed_of_topic() -> Column:
+    """The feed that a message's topic carries, null for other topics."""
+    return F.element_at(F.create_map(*[F.lit(x) for pair in FEED_OF_TOPIC.items() for x in pair]), F.col("topic"))
+
+
 def landed_records(stream: DataFrame) -> DataFrame:
     """Messages whose value is UTF-8 JSON of an object, as one line each, tagged with
     their feed and the zero-padded UTC hour parts of the broker timestamp."""
     text = F.col("value").cast("string")
-    feed = F.element_at(F.create_map(*[x for pair in FEED_OF_TOPIC.items()
-                                       for x in (F.lit(pair[0]), F.lit(pair[1]))]),
-                        F.col("topic"))
     objects = stream.where(F.is_valid_utf8(text) & normalize.parsed(text).isNotNull())
     # JSON allows bare line breaks only between tokens, where a space means the same.
-    return objects.select(F.translate(text, "\r\n", "  ").alias("value"), feed.alias("feed"),
+    return objects.select(F.translate(text, "\r\n", "  ").alias("value"), feed_of_topic().alias("feed"),
                           *[c.alias(n) for n, c in raw.time_partitions(F.col("timestamp")).items()]
                           ).where(F.col("feed").isNotNull())
 
