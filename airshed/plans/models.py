@@ -12,7 +12,7 @@ import hashlib
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from airshed.ml import baseline, features, forest
+from airshed.ml import baseline, features, forest, tuning
 from airshed.operators import clean, replay
 from airshed.plans import batch
 from airshed.session import checkpoint_root, path_exists, pin_utc, work_dir
@@ -256,6 +256,23 @@ def score_live_pollutants(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
     return scored.select("station", *features.POLLUTANTS, "ml_predicted_aqi", "ml_category")
 
 
+def tune_forest(spark: SparkSession, root: str, settings=tuning.SETTINGS, out_path: str | None = None) -> DataFrame:
+    """Choose the forest's number and depth of trees by how well each setting predicts later years.
+
+    Returns one row per setting and test year, saved under ``out_path``; ``chosen``
+    marks the best setting, which :func:`tuned_params` reads back for training.
+    """
+    out_path = out_path or f"{work_dir(spark, 'tuning')}/errors"
+    tuning.yearly_errors(_history(spark, root), settings).write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(f"{tuning.ERRORS}, chosen boolean").parquet(out_path)
+
+
+def tuned_params(spark: SparkSession, path: str) -> forest.ForestParams:
+    """Forest parameters with the setting that :func:`tune_forest` saved as chosen."""
+    best = spark.read.parquet(path).where("chosen").first()
+    return forest.ForestParams(num_trees=best.trees, max_depth=best.max_depth) if best else forest.ForestParams()
+
+
 def backfill_predictions(spark: SparkSession, root: str, model_dir: str | None = None,
                          out_path: str | None = None) -> DataFrame:
     """Replay every logged scoring run with one saved forest, on the readings landed by then.
