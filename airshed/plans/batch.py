@@ -91,17 +91,17 @@ def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def station_summary_window(spark: SparkSession, root: str, start=None, end=None,
-                           layout: str = "tables") -> DataFrame:
+                           layout: str = "tables", landed_fmt: str = "json") -> DataFrame:
     """Station summary over readings with ``start <= timestamp < end`` (UTC).
 
     ``layout="landed"`` reads a landed AQI folder partitioned by event time
     (``<root>/feed=aqi/year=/month=/day=/hour=``) and lists only the hour folders
-    the window can touch.  Readings count by their own time, whenever they
+    the window can touch; ``landed_fmt`` is ``"parquet"`` for compacted feeds.  Readings count by their own time, whenever they
     landed.  Without bounds the window covers the whole history.
     """
     pin_utc(spark)
     if layout == "landed":
-        raw_rows = raw.read_raw(spark, root, "aqi", start=start, end=end)
+        raw_rows = raw.read_raw(spark, root, "aqi", landed_fmt, start=start, end=end)
     else:
         raw_rows = read_table(spark, root, "aqi_readings")
     rows = clean.clean_aqi(raw_rows)

@@ -34,7 +34,7 @@ def compact_raw_feeds(spark: SparkSession, root: str, out_root: str | None = Non
 
     Folders follow the event time; records without a readable time have folders of
     their own.  ``raw.read_raw(spark, out_root, feed, fmt="parquet")`` reads a feed
-    back.  Returns, per feed and event hour, the records kept, the repeats removed
+    back, and the refresh job all of them with ``layout="landed", landed_fmt="parquet"``.  Returns, per feed and event hour, the records kept, the repeats removed
     and the first and last landing of the kept records, as counted in the written files.
     """
     pin_utc(spark)

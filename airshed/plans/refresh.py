@@ -23,18 +23,19 @@ ROLLUPS = {
 }
 
 
-def read_feeds(spark: SparkSession, root: str, layout: str = "tables"):
+def read_feeds(spark: SparkSession, root: str, layout: str = "tables", landed_fmt: str = "json"):
     """The four raw feeds and which of them exist.
 
     ``layout="tables"`` reads ``<root>/<feed>_readings.parquet``; ``"landed"``
-    reads landed JSON-lines folders ``<root>/feed=<feed>/year=...``.  A missing
-    AQI feed raises; a missing optional feed reads as empty.
+    reads landed folders ``<root>/feed=<feed>/year=...``, which hold JSON lines or, when
+    compacted, Parquet (``landed_fmt``).  A missing AQI feed raises; a missing optional
+    feed reads as empty.
     """
     pin_utc(spark)
     feeds, present = {}, {}
     for feed, table in FEED_TABLES.items():
         if layout == "landed":
-            df = raw.read_raw(spark, root, feed, optional=feed in OPTIONAL_FEEDS)
+            df = raw.read_raw(spark, root, feed, landed_fmt, optional=feed in OPTIONAL_FEEDS)
             exists = path_exists(spark, raw.feed_path(root, feed))
         elif feed in OPTIONAL_FEEDS:
             df, exists = read_optional(spark, root, table)
@@ -84,7 +85,7 @@ def write_processed(tables: dict[str, DataFrame], out_root: str, fmt: str = "par
 
 
 def refresh(spark: SparkSession, root: str, out_root: str, layout: str = "tables",
-            fmt: str = "parquet") -> dict[str, int]:
+            fmt: str = "parquet", landed_fmt: str = "json") -> dict[str, int]:
     """Recompute and overwrite the processed tables; return each written table's row count.
 
     Each feed is scanned once, into a rollup.  Every table is computed and
@@ -93,7 +94,7 @@ def refresh(spark: SparkSession, root: str, out_root: str, layout: str = "tables
     optional feeds are left untouched.
     """
     checkpoint_root(spark)
-    feeds, present = read_feeds(spark, root, layout)
+    feeds, present = read_feeds(spark, root, layout, landed_fmt)
     rolled = {feed: rollup(feed, rows).checkpoint(eager=True) for feed, rows in feeds.items()}
     return write_processed(processed_tables(rolled, present), out_root, fmt)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from airshed.plans import compaction
+from airshed.plans import batch, compaction, refresh
 from airshed.plans import sql as oracle
 from airshed.sources import raw
 from airshed.sources.schemas import FEED_TABLES
@@ -26,3 +26,8 @@ def test_compacts_each_feed_once(spark, odd, scratch_dir):
     assert report.where("removed > 0").count() > 0
     written = raw.read_raw(spark, out, "aqi", fmt="parquet")
     assert compaction.compacted(written).count() == written.count() > 0
+    # The jobs that read landed feeds read compacted ones too.
+    refresh.refresh(spark, out, f"{scratch_dir}/processed", layout="landed", landed_fmt="parquet")
+    summary = spark.read.parquet(f"{scratch_dir}/processed/station_summary")
+    window = batch.station_summary_window(spark, out, layout="landed", landed_fmt="parquet")
+    assert summary.agg(F.sum("total_records")).first() == window.agg(F.sum("total_records")).first() != (None,)
