@@ -25,7 +25,7 @@ _WANTED = (
     "mathematics chemistry biology geography economy politics justice religion philosophy education research "
     "nation tradition information education communication relation interest another together weather leather"
 ).split()
-_AROUND = ("{}", "my-{}", "{}-online", "best-{}", "{}-world", "the{}", "{}club", "free-{}", "{}-shop", "{}24", "new{}s", "{}-win")
+_AROUND = ("{}", "my-{}", "{}-online", "best-{}", "{}-world", "the{}", "{}club", "old-{}", "{}-shop", "{}24", "new{}s", "{}-city")
 _HOSTS = ("{}.example.org", "www.{}.example.net", "blog.{}.example.org", "m.{}.example.com", "{}.example.net")
 _PATHS = ("/en/12", "/de/4711.html", "/fr/303/", "/es/87", "/")
 
