@@ -57,11 +57,12 @@ def clean_uv(df: DataFrame) -> DataFrame:
     return df.withColumns(_floats(df, ["uv", "uv_max", "ozone"])).select(*UV_COLUMNS)
 
 
-def clean_weather(df: DataFrame) -> DataFrame:
+def clean_weather(df: DataFrame, extra_columns=()) -> DataFrame:
     """Weather readings with single-precision measures; rows without a temperature are dropped.
 
     A reading without a station is kept and later forms its own group.
+    ``extra_columns`` carries further columns along.
     """
     typed = df.withColumns(_floats(df, ["temp", "feels_like", "humidity", "wind_speed", "clouds",
                                         "rain_1h"]))
-    return typed.where(F.col("temp").isNotNull()).select(*WEATHER_COLUMNS)
+    return typed.where(F.col("temp").isNotNull()).select(*WEATHER_COLUMNS, *extra_columns)

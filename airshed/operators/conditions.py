@@ -21,7 +21,7 @@ def _with_cell(df: DataFrame, size: float) -> DataFrame:
     return df.withColumns({name: F.floor(value / size) for name, value in axes.items()})
 
 
-def _haversine(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+def haversine(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The haversine of the central angle, which orders pairs like their great-circle distance."""
     def half_sine(a: str, b: str) -> Column:
         return F.pow(F.sin(F.radians(F.col(b) - F.col(a)) / 2), 2)
@@ -51,7 +51,7 @@ def nearest_sites(sites: DataFrame, kinds: list[str] = NEARBY_KINDS) -> DataFram
         for axis in "xyz":
             around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
         around = around.withColumnsRenamed({"lat": "from_lat", "lon": "from_lon"})
-        apart = _haversine("from_lat", "from_lon", "lat", "lon")
+        apart = haversine("from_lat", "from_lon", "lat", "lon")
         nearest = (around.join(_with_cell(points, size), ["kind", "x", "y", "z"])
                    .groupBy("kind", "from_lat", "from_lon")
                    .agg(F.min(F.struct(apart.alias("apart"), "near", "lat", "lon")).alias("best")))

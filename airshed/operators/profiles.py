@@ -78,6 +78,12 @@ def daily_station_peaks(clean_aqi_with_pm10: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("readings")))
 
 
+def daily_means(clean_aqi: DataFrame) -> DataFrame:
+    """Per station and local day: mean AQI."""
+    return (clean_aqi.groupBy("station", F.to_date(local_time(F.col("timestamp"))).alias("local_date"))
+            .agg(F.avg("aqi").alias("avg_aqi")))
+
+
 def diurnal_profile(clean_aqi: DataFrame) -> DataFrame:
     """Per station and local hour of day (0-23): mean AQI and count over all days."""
     local_hour = F.hour(local_time(F.col("timestamp")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airshed.functions.parse import parse_iso_utc
-from airshed.operators import clean, conditions, forecast, profiles, quality, summaries
+from airshed.operators import clean, conditions, forecast, profiles, quality, seasonal, summaries, surface
 from airshed.session import pin_utc
 from airshed.sources import raw
 from airshed.sources.schemas import FEED_TABLES
@@ -222,3 +222,19 @@ def station_hour_conditions(spark: SparkSession, root: str) -> DataFrame:
 def aqi_drivers(spark: SparkSession, root: str) -> DataFrame:
     """How strongly hourly air quality moves with weather, traffic and UV."""
     return conditions.aqi_drivers(station_hour_conditions(spark, root))
+
+
+def pollution_surface(spark: SparkSession, root: str, reach_km: float = 5.0) -> DataFrame:
+    """Per local day and map cell, air quality estimated from the nearest stations."""
+    return surface.pollution_surface(profiles.daily_means(clean_aqi_readings(spark, root)), _raw(spark, root, "sites"), reach_km)
+
+
+# Start of the forecast week: the last full week of the readings period.
+FORECAST_FROM = "2026-05-24 00:00:00"
+
+
+def seasonal_forecast(spark: SparkSession, root: str, forecast_from=FORECAST_FROM) -> DataFrame:
+    """Per station, a week of hourly forecasts from its daily rhythm, beside the rule forecast and what came."""
+    traffic = clean_traffic_readings(spark, root)
+    return seasonal.seasonal_forecast(clean_aqi_readings(spark, root),
+                                      traffic.withColumn("timestamp", parse_iso_utc(F.col("timestamp"))), forecast_from)

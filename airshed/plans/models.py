@@ -12,12 +12,12 @@ import hashlib
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from airshed.ml import baseline, features, forest, tuning
+from airshed.ml import baseline, drift, features, forest, history as live_history, ranges, tuning
 from airshed.operators import clean, replay
 from airshed.plans import batch
 from airshed.session import checkpoint_root, path_exists, pin_utc, work_dir
 from airshed.sources import sinks
-from airshed.sources.tables import read_table
+from airshed.sources.tables import read_table, table_path
 
 DEFAULT_RUN_TS = "2026-06-01 00:00:00"
 
@@ -355,3 +355,48 @@ def retrain_forest(spark: SparkSession, root: str, saved_until: str = "2024-01-0
     if path_exists(spark, f"{run}/{serving}/forest"):
         _serve(spark, model_dir, f"{run}/{serving}")
     return tested.withColumn("serving", F.col("model") == serving)
+
+
+def prediction_ranges(spark: SparkSession, root: str, coverage: float = 0.8,
+                      params: forest.ForestParams = forest.ForestParams()) -> DataFrame:
+    """The forest's test predictions, each with a range that holds the true value with probability ``coverage``.
+
+    The errors behind the ranges are measured once per history and saved beside the model.
+    """
+    folder = model_folder(spark, root, params=params)
+    train_rows, test_rows = _split(spark, root)
+    if not path_exists(spark, f"{folder}/errors/_SUCCESS"):
+        ranges.held_out_errors(train_rows, params).write.mode("overwrite").parquet(f"{folder}/errors")
+    errors = spark.read.schema(ranges.ERRORS).parquet(f"{folder}/errors")
+    predicted = forest.predict(load_model(folder), test_rows)
+    return ranges.with_ranges(predicted, errors, train_rows, coverage).select(
+        "day", "station_name", "label", "prediction", "lower", "upper")
+
+
+def input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the pollutant values at scoring stray from the training values, for proxies and real readings."""
+    known = _history(spark, root).where(F.col("max_index").isNotNull())
+    training = known.select(*[F.coalesce(p, F.lit(0.0)).alias(p) for p in features.POLLUTANTS])
+    rows = clean.clean_aqi(read_table(spark, root, "aqi_readings"), extra_columns=features.POLLUTANTS)
+    # One pass over the readings for both kinds of inputs.
+    means = _once(rows.groupBy("station").agg(
+        F.avg("aqi").alias("avg_aqi"), F.avg("pm25").alias("avg_pm25"),
+        *[F.coalesce(F.avg(p), F.lit(0.0)).alias(p) for p in features.POLLUTANTS]))
+    return drift.input_drift(training, {"proxy": features.proxy_inputs(means), "live": means})
+
+
+def extend_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The training history with the live stations' days added, each under the station's name on that day.
+
+    It is written as the ``aqi_history`` table of ``out_root``, a folder that training jobs
+    take as their ``root``.  Each run starts from ``root``'s history and replaces that table,
+    so live days are never repeated.
+    """
+    out_root = out_root or work_dir(spark, "extended")
+    rows = clean.clean_aqi(read_table(spark, root, "aqi_readings"), extra_columns=features.POLLUTANTS)
+    live = live_history.named_days(live_history.live_days(rows), read_table(spark, root, "site_aliases"),
+                                   read_table(spark, root, "sites"))
+    extended = live_history.extended_history(_history(spark, root), live)
+    path = table_path(out_root, "aqi_history")
+    extended.write.mode("overwrite").parquet(path)
+    return spark.read.schema(extended.schema).parquet(path)

@@ -58,8 +58,11 @@ IMPORTANCES = T.ArrayType(_struct(("feature", S), ("importance", D)))
 MODEL_METADATA = _struct(("timestamp", S), ("model_metrics", MODEL_METRICS),
                          ("feature_importance", IMPORTANCES), ("total_predictions", L))
 
+SITE_ALIASES = _struct(("site", S), ("alias", S), ("valid_from", T.DateType()))
+
 TABLES = {
     "sites": SITES,
+    "site_aliases": SITE_ALIASES,
     "aqi_readings": AQI_READINGS,
     "weather_readings": WEATHER_READINGS,
     "traffic_readings": TRAFFIC_READINGS,

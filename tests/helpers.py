@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["sites", "aqi_readings", "weather_readings", "traffic_readings", "uv_readings",
+TABLES = ["sites", "site_aliases", "aqi_readings", "weather_readings", "traffic_readings", "uv_readings",
           "payloads", "feed_messages", "aqi_history", "prediction_log", "model_metadata"]
 
 
