@@ -97,20 +97,45 @@ def _alike(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[pa.Re
             "estimate": pa.array(estimate[kept])})
 
 
+def _spans(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Places of all entries of several spans, one span after the other."""
+    return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 def _joining(block: pa.Table, how: Similarity) -> pa.Table:
-    """Links that join components: each ``outside`` class of a block against all of its classes, on full sets."""
+    """Links that join components: each ``outside`` class of a block against all of its classes, on full sets.
+
+    Linked sets share at least ``how.percent`` per cent of either one.  Sort both by how
+    rare their shingles are in the block.  What follows the first ``head`` shingles of a
+    set is less than that share, so linked sets have a shingle in common within their
+    heads, and only such classes are compared in full.  Text that fills a band without
+    making links is common and comes last.
+    """
     root, sets = block.column("root").to_numpy().copy(), block.column("shingles").combine_chunks()
     size = pc.list_value_length(sets).to_numpy().astype(np.int64)
     first = np.cumsum(size) - size
     known, code = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    owner = np.repeat(np.arange(len(size)), size)
+    code = code[np.lexsort((code, np.bincount(code, minlength=len(known))[code], owner))]
+    head = size - -(-how.percent * size // 100) + 1
+    heads = _spans(first, head)
+    by_code = np.argsort(code[heads], kind="stable")
+    holder = owner[heads][by_code]
+    start = np.searchsorted(code[heads][by_code], np.arange(len(known) + 1))
     own, links = np.zeros(len(known), bool), []
     for i in np.flatnonzero(block.column("outside").to_numpy()):
+        rare = code[first[i]:first[i] + head[i]]
+        meets = np.zeros(len(size), bool)
+        meets[holder[_spans(start[rare], start[rare + 1] - start[rare])]] = True
+        near = np.flatnonzero(meets & (root != root[i]))
+        if not len(near):
+            continue
         mine = code[first[i]:first[i] + size[i]]
         own[mine] = True
-        shared = np.add.reduceat(own[code], first, dtype=np.int64)
+        shared = np.add.reduceat(own[code[_spans(first[near], size[near])]], np.cumsum(size[near]) - size[near], dtype=np.int64)
         own[mine] = False
-        linked = 100 * shared >= how.percent * (size + size[i] - shared)
-        for other in np.setdiff1d(root[linked], root[i]):
+        linked = near[100 * shared >= how.percent * (size[near] + size[i] - shared)]
+        for other in np.unique(root[linked]):
             links.append((root[i], other))
             root[root == other] = root[i]
     a, b = np.array(links, np.int64).reshape(-1, 2).T

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from airshed.llm import contamination, mixing, near_duplicates, quality, toxicity
@@ -25,6 +26,15 @@ def word_shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def joined(nodes, links):
+    """Groups of nodes that links connect."""
+    group = {x: {x} for x in nodes}
+    for a, b in links:
+        both = group[a] | group[b]
+        group.update(dict.fromkeys(both, both))
+    return {frozenset(x) for x in group.values()}
+
+
 @pytest.fixture(scope="module")
 def corpus():
     draw, rows = random.Random(4), []
@@ -75,6 +85,21 @@ def test_pairs_far_from_the_hubs_of_a_crowded_band_are_linked(spark, monkeypatch
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 100 for i, _, _ in rows}
 
 
+def test_crowded_band_joins_the_same_classes_as_all_pairs():
+    draw, how = random.Random(8), near_duplicates.Similarity()
+    for _ in range(60):
+        n, common = draw.randint(1, 30), [draw.randrange(1 << 60) for _ in range(30)]
+        sets = [{x for x in common if draw.random() < draw.choice([0.5, 0.8, 0.95])} | {draw.randrange(60) for _ in range(draw.randint(1, 8))}
+                for _ in range(n)]
+        roots, outside = [draw.randint(0, n // 2) for _ in sets], [draw.random() < 0.6 for _ in sets]
+        block = pa.table({"root": pa.array(roots, pa.int64()), "outside": outside,
+                          "shingles": pa.array([list(x) for x in sets], pa.list_(pa.int64()))})
+        every = [(roots[i], roots[j]) for i in range(n) if outside[i] for j in range(n)
+                 if 100 * len(sets[i] & sets[j]) >= how.percent * len(sets[i] | sets[j])]
+        found = near_duplicates._joining(block, how).to_pydict()
+        assert joined(roots, zip(found["a"], found["b"])) == joined(roots, every)
+
+
 def test_near_duplicates_without_ids(spark):
     draw = random.Random(7)
     first, second, third = (prose(draw, 80) for _ in range(3))
