@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airshed.functions.parse import hour_key, parse_iso_utc
@@ -22,11 +24,19 @@ def compacted(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*record).agg(F.min("landed_at").alias("landed_at")).select(*rows.columns)
 
 
-def _per_hour(rows: DataFrame, feed: str, kept: bool) -> DataFrame:
-    landed = F.col("landed_at") if kept else F.lit(None).cast("timestamp")
-    return (rows.groupBy(F.lit(feed).alias("feed"), hour_key(parse_iso_utc(F.col("timestamp"))).alias("hour_bucket"))
-            .agg(F.count(F.lit(1)).alias("_rows"), F.min(landed).alias("_first"), F.max(landed).alias("_last"))
-            .withColumn("_kept", F.lit(kept)))
+def _per_hour(rows: DataFrame, feed: str) -> DataFrame:
+    """Landed rows per event hour, repeats counted."""
+    return rows.groupBy(F.lit(feed).alias("feed"), hour_key(parse_iso_utc(F.col("timestamp"))).alias("hour_bucket")).agg(
+        F.count(F.lit(1)).alias("_landed"))
+
+
+def _written(spark: SparkSession, out_root: str) -> DataFrame:
+    """Records per feed and hour folder in the compacted files, read in one scan."""
+    folders = ", ".join(f"{c} string" for c in ["feed", *raw.PARTITION_COLUMNS])
+    hour = F.when(F.col("hour").isNotNull(), F.concat(F.concat_ws("-", "year", "month", "day"), F.lit(" "), "hour", F.lit(":00")))
+    return (spark.read.schema(f"landed_at timestamp, {folders}").parquet(out_root).where(F.col("feed").isin(*FEED_TABLES))
+            .groupBy("feed", hour.alias("hour_bucket"))
+            .agg(F.count(F.lit(1)).alias("records"), F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")))
 
 
 def compact_raw_feeds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -34,19 +44,24 @@ def compact_raw_feeds(spark: SparkSession, root: str, out_root: str | None = Non
 
     Folders follow the event time; records without a readable time have folders of
     their own.  ``raw.read_raw(spark, out_root, feed, fmt="parquet")`` reads a feed
-    back, and the refresh job all of them with ``layout="landed", landed_fmt="parquet"``.  Returns, per feed and event hour, the records kept, the repeats removed
-    and the first and last landing of the kept records, as counted in the written files.
+    back, and the refresh job all of them with ``layout="landed", landed_fmt="parquet"``.
+    The feeds are written at the same time, since creating the many small files of a
+    quiet feed keeps few tasks busy.  Returns, per feed and event hour, the records kept,
+    the repeats removed and the first and last landing of the kept records, as counted in
+    the written files.
     """
     pin_utc(spark)
     out_root = out_root or work_dir(spark, "compacted")
-    counts = []
-    for feed, table in FEED_TABLES.items():
-        rows = read_table(spark, root, table)
-        raw.land_raw(compacted(rows), raw.feed_path(out_root, feed), fmt="parquet", mode="errorifexists")
-        counts += [_per_hour(rows, feed, kept=False),
-                   _per_hour(raw.read_raw(spark, out_root, feed, fmt="parquet"), feed, kept=True)]
-    records = F.sum(F.when(F.col("_kept"), F.col("_rows")).otherwise(0))
-    landed = F.sum(F.when(F.col("_kept"), 0).otherwise(F.col("_rows")))
-    return (reduce(DataFrame.unionByName, counts).groupBy("feed", "hour_bucket")
-            .agg(records.alias("records"), (landed - records).alias("removed"),
-                 F.min("_first").alias("first_landed"), F.max("_last").alias("last_landed")))
+    feeds = {feed: read_table(spark, root, table) for feed, table in FEED_TABLES.items()}
+
+    def land(feed: str) -> None:
+        raw.land_raw(feeds[feed], raw.feed_path(out_root, feed), fmt="parquet", mode="errorifexists", once=True)
+
+    with ThreadPool(len(feeds)) as pool:
+        pool.map(inheritable_thread_target(spark)(land), feeds)
+    landed = reduce(DataFrame.unionByName, [_per_hour(rows, feed) for feed, rows in feeds.items()])
+    counts = landed.unionByName(_written(spark, out_root), allowMissingColumns=True)
+    records = F.coalesce(F.sum("records"), F.lit(0))
+    return counts.groupBy("feed", "hour_bucket").agg(
+        records.alias("records"), (F.sum("_landed") - records).alias("removed"),
+        F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed"))

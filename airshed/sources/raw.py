@@ -32,27 +32,40 @@ def partition_time(col_name: str, df: DataFrame) -> Column:
     return col
 
 
+def placed_by_time(df: DataFrame, time_col: str = "timestamp", granularity: str = "hour",
+                   once: bool = False) -> DataFrame:
+    """Feed records with their time folders, each task holding a contiguous stretch of time.
+
+    Records are range-partitioned on the time itself, with a hash of the
+    whole record as a tie-break: a quiet hour gets one file, while an hour
+    holding a large share of the records (a backfill, a hot sensor) is split
+    across tasks instead of landing in one.  The hash keeps the split
+    deterministic, so a retried task writes the same records.
+
+    With ``once``, rows that are equal in every column but ``landed_at``, nulls
+    included, are one record, kept with its earliest landing.  Equal rows have the
+    same time and hash, so they meet in one task and the rows are shuffled only once.
+    """
+    columns = PARTITION_COLUMNS if granularity == "hour" else PARTITION_COLUMNS[:3]
+    record = [c for c in df.columns if not once or c != "landed_at"]
+    out = df.withColumns({"_time": partition_time(time_col, df), "_hash": F.xxhash64(*record)}).repartitionByRange("_time", "_hash")
+    if once:
+        out = out.groupBy("_time", "_hash", *record).agg(F.min("landed_at").alias("landed_at"))
+    parts = time_partitions(F.col("_time"))
+    return out.select(*df.columns, *[parts[c].alias(c) for c in columns])
+
+
 def land_raw(df: DataFrame, path: str, time_col: str = "timestamp", fmt: str = "json",
-             mode: str = "append", granularity: str = "hour") -> None:
+             mode: str = "append", granularity: str = "hour", once: bool = False) -> None:
     """Write feed records under ``year=/month=/day=/hour=`` folders of ``time_col``.
 
     ``granularity="day"`` stops at the day folder, for feeds too small to fill
     hourly files.  Rows whose time does not parse land under the
-    ``__HIVE_DEFAULT_PARTITION__`` folders, so nothing is lost.
-
-    Records are range-partitioned on the time itself, with a hash of the
-    whole record as a tie-break: each task writes a contiguous stretch of
-    time, so a quiet hour gets one file, while an hour holding a large
-    share of the records (a backfill, a hot sensor) is split across tasks
-    instead of landing in one.  The hash keeps the split deterministic, so
-    a retried task writes the same records.
+    ``__HIVE_DEFAULT_PARTITION__`` folders, so nothing is lost.  ``once`` drops
+    repeats; see :func:`placed_by_time`.
     """
     columns = PARTITION_COLUMNS if granularity == "hour" else PARTITION_COLUMNS[:3]
-    ts = partition_time(time_col, df)
-    parts = time_partitions(ts)
-    record_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    out = df.withColumns({c: parts[c] for c in columns}).repartitionByRange(ts, record_hash)
-    (out.write.mode(mode).format(fmt).option("ignoreNullFields", "false")
+    (placed_by_time(df, time_col, granularity, once).write.mode(mode).format(fmt).option("ignoreNullFields", "false")
      .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
      .partitionBy(*columns).save(path))
 

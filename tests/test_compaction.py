@@ -31,3 +31,13 @@ def test_compacts_each_feed_once(spark, odd, scratch_dir):
     summary = spark.read.parquet(f"{scratch_dir}/processed/station_summary")
     window = batch.station_summary_window(spark, out, layout="landed", landed_fmt="parquet")
     assert summary.agg(F.sum("total_records")).first() == window.agg(F.sum("total_records")).first() != (None,)
+
+
+def test_repeats_are_dropped_in_the_shuffle_that_orders_by_time(spark, sf0001):
+    rows = read_table(spark, sf0001, "aqi_readings")
+    later = rows.withColumn("landed_at", F.col("landed_at") + F.expr("interval 1 day"))
+    once = raw.placed_by_time(rows.unionByName(later), once=True)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == plan.count("Exchange") == 1
+    kept, want = once.select(*rows.columns), compaction.compacted(rows)
+    assert kept.exceptAll(want).count() == want.exceptAll(kept).count() == 0 < want.count()
