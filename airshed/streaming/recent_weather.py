@@ -18,6 +18,7 @@ from airshed.streaming.runner import start
 
 ROWS = ("station string, timestamp timestamp, aqi int, record string, "
         + ", ".join(f"{c} float" for c in MEASURES.values()) + ", batch bigint, day date")
+ROWS_PER_TASK = 250_000     # bounds the memory of a task, however much a batch brings
 RESULT = ("station string, timestamp timestamp, aqi int, weather_readings bigint, "
           + ", ".join(f"{name} double" for name in MEASURES))
 
@@ -54,9 +55,11 @@ def stream_recent_weather(aqi_stream: DataFrame, weather_stream: DataFrame, fold
         # One value for each day of the calendar, however many rows there are.
         days = [r.day for r in stored.where(F.col("batch") == batch_id).select(reach.alias("day")).distinct().collect()]
         needed = sorted({*days, *(day - timedelta(days=1) for day in days)})
-        readings = stored.where(F.col("record").isNull() & F.col("day").isin(days))
-        weather = stored.where(F.col("record").isNotNull() & F.col("day").isin(needed)).dropDuplicates(["record"])
-        (recent_weather(readings, weather).withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
+        touched = stored.where(F.col("day").isin(needed))
+        tasks = touched.count() // ROWS_PER_TASK + 1
+        readings = touched.where(F.col("record").isNull() & F.col("day").isin(days))
+        weather = touched.where(F.col("record").isNotNull()).repartition(tasks, "record").dropDuplicates(["record"])
+        (recent_weather(readings, weather, tasks).withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{folder}/readings"))
 
     writer = _rows(aqi_stream, weather_stream).writeStream.outputMode("append").foreachBatch(update)

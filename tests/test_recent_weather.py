@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from airshed.operators.recent_weather import recent_weather
 from airshed.sources import schemas
 from airshed.streaming.recent_weather import read_recent_weather, stream_recent_weather
 from airshed.streaming.summaries import readings_stream
@@ -34,3 +35,13 @@ def test_late_rows_of_either_feed_revise_the_result(spark, scratch_dir):
     assert _run(spark, scratch_dir) == {s: (2, 15.0, None), t: (0, None, None)}
     _arrive(spark, scratch_dir, "aqi", [("s", "2026-03-02T00:00:00", 60.0), ("s", "2026-03-02T00:30:00", 50.0)])
     assert _run(spark, scratch_dir) == {s: (2, 15.0, None), t: (0, None, None), ("s", "2026-03-02 00:00:00", 60): (2, 54.5, None)}
+
+
+def test_rows_stay_dealt_over_the_given_tasks(spark):
+    times = spark.range(500).select(F.concat(F.lit("s"), F.col("id") % 3).alias("station"), F.timestamp_seconds(F.col("id") * 700).alias("timestamp"), "id")
+    weather = times.select("station", "timestamp", *[F.col("id").cast("double").alias(c) for c in ("temp", "humidity", "wind_speed", "rain_1h")])
+    readings = times.withColumn("aqi", F.col("id").cast("int"))
+    spread = recent_weather(readings, weather, 7)
+    # Spark would merge partitions as small as these into one.
+    assert spread.rdd.getNumPartitions() == 7
+    assert sorted(spread.collect()) == sorted(recent_weather(readings, weather).collect())
