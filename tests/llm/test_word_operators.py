@@ -46,7 +46,7 @@ def test_rule_measures_equal_brute_force(spark):
 
 def test_each_rule_rejects_its_own_kind(spark):
     draw = random.Random(5)
-    plain = " ".join(draw.choice(["the", "of", "and", f"word{draw.randrange(999)}"]) for _ in range(200))
+    plain = " ".join(draw.choice(["the", "of", "and", *3 * [f"word{draw.randrange(999)}"]]) for _ in range(200))
     kinds = {"plain": plain, "symbols": plain.replace(" ", " | "), "no stop words": re.sub(r"\b(the|of|and)\b", "zebra", plain),
              "long words": re.sub(r"\bword", "word" * 12, plain), "repeated lines": "\n".join(f"{w}\nsame" for w in plain.split())}
     kept = {r.doc_id for r in quality_rules.judge(documents(spark, kinds.values())).where("kept").collect()}
