@@ -55,14 +55,20 @@ def build_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
         minInstancesPerNode=params.min_instances_per_node,
         subsamplingRate=params.subsampling_rate,
         featureSubsetStrategy=params.feature_subset, seed=params.seed,
-        maxMemoryInMB=params.max_memory_mb)
+        maxMemoryInMB=params.max_memory_mb,
+        # Each row's place in every tree is kept from level to level, not looked up from the root again.
+        cacheNodeIds=True)
     return Pipeline(stages=[assembler, forest])
 
 
+def deal(train_rows: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
+    """Training rows in the sorted partitions that :func:`train` draws each tree's sample from."""
+    return (train_rows.repartition(params.partitions, "day", "station_name")
+            .sortWithinPartitions(*train_rows.columns))
+
+
 def train(train_rows: DataFrame, params: ForestParams = ForestParams()) -> PipelineModel:
-    ordered = (train_rows.repartition(params.partitions, "day", "station_name")
-               .sortWithinPartitions(*train_rows.columns))
-    return build_pipeline(params).fit(ordered)
+    return build_pipeline(params).fit(deal(train_rows, params))
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -16,34 +16,41 @@ TEST_YEARS = 3
 ERRORS = "trees int, max_depth int, test_year int, training_samples long, test_samples long, mae double"
 
 
-def _fold(history: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
-    """Training rows of the years before ``year`` and its own test rows, with station codes of the former."""
+def _fold(history: DataFrame, year: int, params: forest.ForestParams) -> tuple[DataFrame, DataFrame]:
+    """Training rows of the years before ``year`` and its own test rows, with station codes of the former.
+
+    The training rows are dealt and sorted once for the forests of all settings.
+    """
     of_year = F.year("day")
     earlier = history.where(of_year < year)
     codes = features.station_codes(earlier)
-    return tuple(features.history_features(rows, codes).checkpoint(eager=True) for rows in (earlier, history.where(of_year == year)))
+    train_rows = forest.deal(features.history_features(earlier, codes), params)
+    test_rows = features.history_features(history.where(of_year == year), codes)
+    return train_rows.checkpoint(eager=True), test_rows.checkpoint(eager=True)
 
 
-def yearly_errors(history: DataFrame, settings=SETTINGS, test_years: int = TEST_YEARS, parallel: int = 4,
+def yearly_errors(history: DataFrame, settings=SETTINGS, test_years: int = TEST_YEARS, parallel: int = 2,
                   params: forest.ForestParams = forest.ForestParams()) -> DataFrame:
     """Mean absolute error of each setting (trees, depth) for each of the newest years, and the chosen setting.
 
     Only years with labelled rows before them are tested.  Later years never enter a
     fit.  The setting with the lowest mean over the years is chosen; ties go to fewer
-    trees, then to smaller depth.  ``parallel`` forests are fitted at a time.
+    trees, then to smaller depth.  ``parallel`` forests are fitted at a time, each with
+    its sampled rows in memory.
     """
     spark = history.sparkSession
     checkpoint_root(spark)
     labelled = history.where("max_index is not null")
     years = sorted(r[0] for r in labelled.select(F.year("day")).distinct().collect())
-    folds = {year: _fold(labelled, year) for year in years[1:][-test_years:]}
+    folds = {year: _fold(labelled, year, params) for year in years[1:][-test_years:]}
+    training_samples = {year: train_rows.count() for year, (train_rows, _) in folds.items()}
 
     def error(task: tuple[int, tuple[int, int]]) -> tuple:
         year, (trees, depth) = task
         train_rows, test_rows = folds[year]
-        model = forest.train(train_rows, replace(params, num_trees=trees, max_depth=depth))
+        model = forest.build_pipeline(replace(params, num_trees=trees, max_depth=depth)).fit(train_rows)
         scored = forest.predict(model, test_rows).agg(F.count(F.lit(1)), F.avg(F.abs(F.col("label") - F.col("prediction")))).first()
-        return (trees, depth, year, train_rows.count(), *scored)
+        return (trees, depth, year, training_samples[year], *scored)
 
     tasks = [(year, setting) for year in folds for setting in settings]
     with ThreadPool(parallel) as pool:

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from airshed.ml import tuning
+from airshed.ml import features, forest, tuning
 from airshed.plans import models
 from airshed.sources.tables import read_table
 
@@ -37,3 +37,14 @@ def test_later_years_change_no_error(spark, sf0001):
     shared = before.keys() & after.keys()
     assert len(shared) == 2 and all(before[y] == after[y] for y in shared)
     assert tuning.yearly_errors(history.limit(0)).count() == 0
+
+
+def test_rows_dealt_once_serve_every_setting(spark, sf0001):
+    history = read_table(spark, sf0001, "aqi_history").where("max_index is not null")
+    rows = features.history_features(history, features.station_codes(history))
+    dealt = forest.deal(rows).checkpoint()
+    for trees, depth in FEW:
+        params = forest.ForestParams(num_trees=trees, max_depth=depth)
+        pipeline = forest.build_pipeline(params)
+        assert pipeline.getStages()[-1].getCacheNodeIds()
+        assert pipeline.fit(dealt).stages[-1].toDebugString.split("\n")[1:] == forest.train(rows, params).stages[-1].toDebugString.split("\n")[1:]
